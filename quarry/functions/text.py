@@ -182,3 +182,18 @@ def word_matches_wildcard(tokens: Column, pattern: str) -> Column:
 def prefix_wildcard(text: str) -> str:
     """The search box's prefix form: the input followed by an implied ``*``."""
     return text + "*"
+
+
+# The same words for DuckDB's RE2 engine, which has no look-around; used by
+# the reference SQL that tests the jobs.
+DUCKDB_WORD_PATTERN = r"(?:\p{L}\p{M}*(?:['’.:]\p{L}\p{M}*)*|\p{N}(?:['’.,;]\p{N})*|_)+"
+
+
+def sql_string(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("'", "''") + "'"
+
+
+def duckdb_words(expr: str) -> str:
+    """DuckDB SQL for the word list of a text expression (empty for null)."""
+    return f"regexp_extract_all(lower(coalesce({expr}, '')), {sql_string(DUCKDB_WORD_PATTERN)})"

@@ -178,3 +178,36 @@ def top_hits(
         total = df.agg(F.count(F.lit(1)).alias("total")).select("total").scalar()
         ranked = ranked.withColumn("total", total)
     return ranked
+
+
+def bm25_sql(words: str, terms: list[str], stats: str, prefix: str = "") -> str:
+    """DuckDB SQL for the BM25 score of a word-list expression.
+
+    ``stats`` names a relation with columns ``{prefix}n``, ``{prefix}avglen``
+    and ``{prefix}df{i}`` for each distinct term (see :func:`bm25_stats_sql`).
+    """
+    uniq = list(dict.fromkeys(terms))
+    parts = []
+    for t in terms:
+        i = uniq.index(t)
+        tf = f"len(list_filter({words}, lambda x: x = {T.sql_string(t)}))"
+        n, df, avg = f"{stats}.{prefix}n", f"{stats}.{prefix}df{i}", f"{stats}.{prefix}avglen"
+        idf_sql = f"ln(1.0 + ({n} - {df} + 0.5) / ({df} + 0.5))"
+        parts.append(
+            f"(CASE WHEN {tf} > 0 THEN {idf_sql} * 2.2 * {tf} / ({tf} + 1.2 * (0.25 + 0.75 * len({words}) / {avg})) ELSE 0.0 END)"
+        )
+    return " + ".join(parts) if parts else "0.0"
+
+
+def bm25_stats_sql(words: str, terms: list[str], prefix: str = "") -> str:
+    """DuckDB SQL select-list of a field's corpus statistics for ``terms``."""
+    uniq = list(dict.fromkeys(terms))
+    cols = [
+        f"count(*) FILTER (WHERE len({words}) > 0) AS {prefix}n",
+        f"avg(len({words})) FILTER (WHERE len({words}) > 0) AS {prefix}avglen",
+    ]
+    cols += [
+        f"count(*) FILTER (WHERE list_contains({words}, {T.sql_string(t)})) AS {prefix}df{i}"
+        for i, t in enumerate(uniq)
+    ]
+    return ", ".join(cols)

@@ -254,3 +254,203 @@ def description_term_statistics(spark: SparkSession, tables_dir: str) -> DataFra
     """Postings of show descriptions with term and corpus statistics."""
     df = _shows(spark, tables_dir, "show_id", "description")
     return term_statistics_tables(df, "show_id", "description").postings_with_stats()
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names). Each
+# constant states what the job of the same name returns with its default
+# parameters; the tests compare the two.
+
+_W = T.duckdb_words
+_S = T.sql_string
+
+
+def _ranked_sql(text: str, query: str, cols: str, size: int = 10, match: str = "any") -> str:
+    terms = T.query_words(query)
+    w = _W(text)
+    cond = (
+        f"list_has_any(w, [{', '.join(_S(t) for t in terms)}])"
+        if match == "any"
+        else " AND ".join(f"list_contains(w, {_S(t)})" for t in dict.fromkeys(terms))
+    )
+    return f"""
+WITH docs AS (SELECT *, {w} AS w FROM show_catalogue),
+stats AS (SELECT {ranking.bm25_stats_sql('w', terms)} FROM docs),
+hits AS (SELECT docs.*, {ranking.bm25_sql('w', terms, 'stats')} AS _score FROM docs, stats WHERE {cond})
+SELECT CAST(row_number() OVER (ORDER BY _score DESC, show_id) AS INTEGER) AS rank, {cols}, _score,
+       (SELECT count(*) FROM hits) AS total
+FROM hits ORDER BY _score DESC, show_id LIMIT {size}
+"""
+
+
+TITLES_BY_WORDS_SQL = _ranked_sql("title", "silent harbor", "show_id, title")
+
+TITLES_BY_REGEXP_SQL = f"""
+SELECT show_id, title FROM show_catalogue
+WHERE len(list_filter({_W('title')}, lambda x: regexp_full_match(x, 's[aeiou]l.*'))) > 0
+"""
+
+TITLES_BY_PREFIX_SQL = f"""
+SELECT show_id, title FROM show_catalogue
+WHERE len(list_filter({_W('title')}, lambda x: x LIKE 'g_ld%')) > 0
+"""
+
+TITLES_BY_COUNTRY_SQL = "SELECT show_id, title, country FROM show_catalogue WHERE country = 'France'"
+
+TITLES_BY_YEAR_RANGE_SQL = (
+    "SELECT show_id, title, release_year FROM show_catalogue WHERE release_year BETWEEN 2000 AND 2005"
+)
+
+
+def _best_field_sql(query: str, fields: tuple[str, str], size: int | None) -> str:
+    terms = T.query_words(query)
+    a, b = fields
+    words = ", ".join(_S(t) for t in terms)
+    body = f"""
+WITH docs AS (SELECT show_id, {_W(a)} AS wa, {_W(b)} AS wb FROM show_catalogue),
+sa AS (SELECT {ranking.bm25_stats_sql('wa', terms)} FROM docs),
+sb AS (SELECT {ranking.bm25_stats_sql('wb', terms)} FROM docs),
+hits AS (
+  SELECT show_id, greatest({ranking.bm25_sql('wa', terms, 'sa')}, {ranking.bm25_sql('wb', terms, 'sb')}) AS _score
+  FROM docs, sa, sb WHERE list_has_any(wa, [{words}]) OR list_has_any(wb, [{words}])
+)"""
+    if size is None:
+        return body + "\nSELECT show_id, _score FROM hits"
+    return body + f"""
+SELECT CAST(row_number() OVER (ORDER BY _score DESC, show_id) AS INTEGER) AS rank, show_id, _score,
+       (SELECT count(*) FROM hits) AS total
+FROM hits ORDER BY _score DESC, show_id LIMIT {size}
+"""
+
+
+TITLES_BY_ANY_FIELD_SQL = _best_field_sql("red widget", ("title", "description"), 10)
+
+MULTI_FIELD_MATCH_SQL = _best_field_sql("crime dramas", ("title", "listed_in"), None)
+
+
+def _combined_sql() -> str:
+    terms = T.query_words("silent harbor night river")
+    words = ", ".join(_S(t) for t in terms)
+    return f"""
+WITH docs AS (SELECT *, {_W('title')} AS w FROM show_catalogue),
+stats AS (SELECT {ranking.bm25_stats_sql('w', terms)} FROM docs),
+kw AS (SELECT count(country) AS m, count(*) FILTER (WHERE country = 'United States') AS k FROM show_catalogue),
+hits AS (
+  SELECT docs.show_id, docs.title,
+         {ranking.bm25_sql('w', terms, 'stats')} + ln(1.0 + (kw.m - kw.k + 0.5) / (kw.k + 0.5)) + 1.0 AS _score
+  FROM docs, stats, kw
+  WHERE country = 'United States' AND release_year = 2024 AND list_has_any(w, [{words}])
+)
+SELECT CAST(row_number() OVER (ORDER BY _score DESC, show_id) AS INTEGER) AS rank, show_id, title, _score,
+       (SELECT count(*) FROM hits) AS total
+FROM hits ORDER BY _score DESC, show_id LIMIT 10
+"""
+
+
+TITLES_COMBINED_SQL = _combined_sql()
+
+MATCH_ALL_SQL = "SELECT show_id, 1.0::DOUBLE AS _score FROM show_catalogue"
+
+TOKENIZE_CORPUS_SQL = f"""
+SELECT show_id, {_W('description')} AS words, CAST(len({_W('description')}) AS INTEGER) AS word_count
+FROM show_catalogue
+"""
+
+TOKEN_FILTER_SQL = f"SELECT show_id, title FROM show_catalogue WHERE list_contains({_W('title')}, 'harbor')"
+
+
+def _scored_sql(query: str, match: str) -> str:
+    terms = T.query_words(query)
+    if match == "any":
+        cond = f"list_has_any(w, [{', '.join(_S(t) for t in terms)}])"
+    else:
+        cond = " AND ".join(f"list_contains(w, {_S(t)})" for t in dict.fromkeys(terms))
+    return f"""
+WITH docs AS (SELECT show_id, {_W('description')} AS w FROM show_catalogue),
+stats AS (SELECT {ranking.bm25_stats_sql('w', terms)} FROM docs)
+SELECT show_id, {ranking.bm25_sql('w', terms, 'stats')} AS _score FROM docs, stats WHERE {cond}
+"""
+
+
+MATCH_ANY_WORD_SQL = _scored_sql("Winter journey", "any")
+
+MATCH_ALL_WORDS_SQL = _scored_sql("garden houtita", "all")
+
+REGEXP_SEARCH_SQL = f"""
+SELECT show_id, list_sort(list_distinct(list_filter(w, lambda x: regexp_full_match(x, '[bcd]ou[a-z]{{2,}}')))) AS matched_words
+FROM (SELECT show_id, {_W('description')} AS w FROM show_catalogue)
+WHERE len(list_filter(w, lambda x: regexp_full_match(x, '[bcd]ou[a-z]{{2,}}'))) > 0
+"""
+
+WILDCARD_SEARCH_SQL = f"""
+SELECT show_id, cast_members FROM show_catalogue
+WHERE len(list_filter({_W('cast_members')}, lambda x: x LIKE 'ro_a%')) > 0
+"""
+
+
+def _bool_must_sql() -> str:
+    terms = ["storm"]
+    return f"""
+WITH docs AS (SELECT *, {_W('description')} AS w FROM show_catalogue),
+stats AS (SELECT {ranking.bm25_stats_sql('w', terms)} FROM docs),
+kw AS (SELECT count(show_type) AS m, count(*) FILTER (WHERE show_type = 'TV Show') AS k FROM show_catalogue)
+SELECT show_id, {ranking.bm25_sql('w', terms, 'stats')} + ln(1.0 + (kw.m - kw.k + 0.5) / (kw.k + 0.5)) + 1.0 AS _score
+FROM docs, stats, kw
+WHERE list_contains(w, 'storm') AND show_type = 'TV Show' AND release_year BETWEEN 2010 AND 2020
+"""
+
+
+BOOL_MUST_SQL = _bool_must_sql()
+
+BM25_RANK_SQL = _ranked_sql("description", "winter journey home", "show_id")
+
+
+def _hits_with_facets_sql() -> str:
+    terms = ["garden"]
+    return f"""
+WITH docs AS (SELECT *, {_W('description')} AS w FROM show_catalogue),
+stats AS (SELECT {ranking.bm25_stats_sql('w', terms)} FROM docs),
+hits AS (SELECT docs.show_id, docs.content_rating, {ranking.bm25_sql('w', terms, 'stats')} AS _score
+         FROM docs, stats WHERE list_contains(w, 'garden')),
+total AS (SELECT count(*) AS total FROM hits),
+top AS (SELECT 'hit' AS kind, CAST(row_number() OVER (ORDER BY _score DESC, show_id) AS INTEGER) AS rank, show_id, _score,
+               NULL::VARCHAR AS facet_value, NULL::BIGINT AS facet_count
+        FROM hits ORDER BY _score DESC, show_id LIMIT 10),
+buckets AS (SELECT content_rating, count(*) AS c FROM hits WHERE content_rating IS NOT NULL GROUP BY 1),
+facets AS (SELECT 'facet' AS kind, CAST(row_number() OVER (ORDER BY c DESC, content_rating) AS INTEGER) AS rank,
+                  NULL::VARCHAR AS show_id, NULL::DOUBLE AS _score, content_rating AS facet_value, c AS facet_count
+           FROM buckets ORDER BY c DESC, content_rating LIMIT 10)
+SELECT u.*, total.total FROM (SELECT * FROM top UNION ALL SELECT * FROM facets) u, total
+"""
+
+
+HITS_WITH_FACETS_SQL = _hits_with_facets_sql()
+
+KEYWORD_RANGE_SQL = (
+    "SELECT show_id, content_rating FROM show_catalogue WHERE content_rating BETWEEN 'PG' AND 'TV-14'"
+)
+
+TOP_TERMS_PER_GROUP_SQL = """
+WITH outers AS (
+  SELECT content_rating, count(*) AS rating_shows FROM show_catalogue WHERE content_rating IS NOT NULL
+  GROUP BY 1 ORDER BY rating_shows DESC, content_rating LIMIT 1000
+), pairs AS (
+  SELECT content_rating, country, count(*) AS country_shows FROM show_catalogue
+  WHERE content_rating IS NOT NULL AND country IS NOT NULL GROUP BY 1, 2
+), top AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY content_rating ORDER BY country_shows DESC, country) AS INTEGER) AS rank
+  FROM pairs QUALIFY rank <= 3
+)
+SELECT o.content_rating, o.rating_shows, coalesce(t.rank, 1) AS rank, t.country, coalesce(t.country_shows, 0) AS country_shows
+FROM outers o LEFT JOIN top t USING (content_rating)
+"""
+
+TERM_STATISTICS_SQL = f"""
+WITH docs AS (SELECT show_id, {_W('description')} AS w FROM show_catalogue),
+occ AS (SELECT show_id, CAST(len(w) AS INTEGER) AS doc_length, unnest(w) AS term FROM docs),
+postings AS (SELECT term, show_id, CAST(count(*) AS INTEGER) AS tf, doc_length FROM occ GROUP BY term, show_id, doc_length),
+dfs AS (SELECT term, count(*) AS df FROM postings GROUP BY term),
+totals AS (SELECT count(*) AS n_docs, avg(len(w)) AS avg_length FROM docs WHERE len(w) > 0)
+SELECT p.term, p.show_id, p.tf, p.doc_length, d.df, t.n_docs, t.avg_length
+FROM postings p JOIN dfs d USING (term), totals t
+"""

@@ -109,3 +109,38 @@ def carrier_metrics(spark: SparkSession, tables_dir: str, candidates: int = 10)
         ],
         candidates=candidates,
     ).select("carrier", "legs", "avg_delay_min", "max_delay_min", "sum_distance_km", "cancelled_legs")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above with their default parameters; the tests compare the two.
+
+CANCELLED_LEGS_SQL = "SELECT flight_num, departed_at, carrier, cancelled FROM flight_legs WHERE cancelled = true"
+
+LEGS_TO_WEATHER_SQL = """
+SELECT flight_num, departed_at, dest_weather FROM flight_legs WHERE dest_weather IN ('Rain', 'Snow', 'Heavy Fog')
+"""
+
+CARRIER_WEATHER_DELAYS_SQL = """
+SELECT flight_num, departed_at, flight_delay_min, 0.0::DOUBLE AS _score FROM flight_legs
+WHERE carrier = 'Pelican Air' AND dest_weather = 'Sunny' AND flight_delay_min >= 60
+"""
+
+WEATHER_CHANGES_SQL = """
+SELECT flight_num, departed_at, origin_weather, dest_weather FROM flight_legs WHERE origin_weather <> dest_weather
+"""
+
+SHORT_FLIGHTS_SQL = "SELECT count(flight_num) AS flights_count FROM flight_legs WHERE distance_km > 0 AND distance_km < 1000"
+
+CANCELLED_ABROAD_SQL = """
+SELECT count(flight_num) AS flights_count FROM flight_legs
+WHERE origin_country <> dest_country AND cancelled = true AND dest_weather IN ('Clear', 'Cloudy')
+"""
+
+MONDAY_DELAYS_SQL = "SELECT count(flight_num) AS flights_count FROM flight_legs WHERE day_of_week = 0 AND flight_delay_min > 60"
+
+CARRIER_METRICS_SQL = """
+SELECT carrier, count(*) AS legs, avg(flight_delay_min) AS avg_delay_min, max(flight_delay_min) AS max_delay_min,
+       sum(distance_km) AS sum_distance_km, count(*) FILTER (WHERE cancelled) AS cancelled_legs
+FROM flight_legs WHERE carrier IS NOT NULL GROUP BY carrier ORDER BY legs DESC, carrier LIMIT 10
+"""

@@ -244,3 +244,116 @@ def user_high_rated_movies(
     return titles.join(hits, on="movie_id", how="left_semi").select(
         F.col("movie_id").cast("string").alias("movie_id"), "title"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names). Each
+# constant states what the job of the same name returns with its default
+# parameters; the tests compare the two.
+
+_W = T.duckdb_words
+
+
+def _all_words(expr: str, query: str) -> str:
+    return " AND ".join(f"list_contains({_W(expr)}, {T.sql_string(t)})" for t in dict.fromkeys(T.query_words(query)))
+
+
+RATINGS_OF_TITLE_SQL = f"""
+WITH c AS (SELECT movie_id FROM movie_titles WHERE {_all_words('title', 'Red Widget Harbor 1994')}),
+n AS (SELECT count(*) AS n FROM c)
+SELECT 'found' AS status, r.movie_id, r.user_id, r.rating, r.rated_at
+FROM movie_ratings r, n WHERE n.n = 1 AND r.movie_id IN (SELECT movie_id FROM c)
+UNION ALL
+SELECT CASE WHEN n = 0 THEN 'not_found' ELSE 'ambiguous' END, NULL::BIGINT, NULL::BIGINT, NULL::DOUBLE, NULL::BIGINT
+FROM n WHERE n <> 1
+"""
+
+TOP_TAGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INTEGER) AS rank, tag, count(*) AS doc_count
+FROM movie_tags WHERE tag IS NOT NULL GROUP BY tag ORDER BY doc_count DESC, tag LIMIT 10
+"""
+
+APPROX_TOP_TAGS_SQL = """
+SELECT tag, CAST(count(*) AS DOUBLE) AS est_count
+FROM movie_tags WHERE tag IS NOT NULL GROUP BY tag ORDER BY count(*) DESC, tag LIMIT 20
+"""
+
+RATINGS_AT_LEAST_SQL = "SELECT count(*) AS total FROM movie_ratings WHERE rating >= 4.5"
+
+MOST_RATED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, movie_id) AS INTEGER) AS rank, movie_id,
+       count(*) AS rating_count, avg(rating) AS avg_rating
+FROM movie_ratings GROUP BY movie_id ORDER BY rating_count DESC, movie_id LIMIT 20
+"""
+
+AVG_RATING_AMONG_MOST_RATED_SQL = """
+WITH b AS (
+  SELECT CAST(movie_id AS VARCHAR) AS movie_id, count(*) AS rating_count, avg(rating) AS avg_rating
+  FROM movie_ratings GROUP BY 1 ORDER BY rating_count DESC, movie_id LIMIT 10
+)
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS INTEGER) AS rank, movie_id, rating_count, avg_rating
+FROM b WHERE avg_rating BETWEEN 3.5 AND 5 ORDER BY avg_rating DESC, movie_id LIMIT 1000
+"""
+
+AVG_RATING_ALL_SQL = """
+SELECT movie_id, count(*) AS rating_count, avg(rating) AS avg_rating
+FROM movie_ratings GROUP BY movie_id HAVING avg(rating) BETWEEN 3.5 AND 5
+"""
+
+
+def _title_ranking_sql(query: str, size: int, match: str, cols: str, with_total: bool) -> str:
+    terms = T.query_words(query)
+    if match == "any":
+        cond = f"list_has_any(w, [{', '.join(T.sql_string(t) for t in terms)}])"
+    else:
+        cond = " AND ".join(f"list_contains(w, {T.sql_string(t)})" for t in dict.fromkeys(terms))
+    total = ", (SELECT count(*) FROM hits) AS total" if with_total else ""
+    return f"""
+WITH docs AS (SELECT movie_id, title, {_W('title')} AS w FROM movie_titles),
+stats AS (SELECT {ranking.bm25_stats_sql('w', terms)} FROM docs),
+hits AS (SELECT docs.*, {ranking.bm25_sql('w', terms, 'stats')} AS _score FROM docs, stats WHERE {cond})
+SELECT CAST(row_number() OVER (ORDER BY _score DESC, movie_id) AS INTEGER) AS rank, {cols}, _score{total}
+FROM hits ORDER BY _score DESC, movie_id LIMIT {size}
+"""
+
+
+TITLE_HITS_SQL = _title_ranking_sql("harbor", 25, "any", "movie_id", False)
+
+MOVIES_WITH_ALL_TITLE_WORDS_SQL = _title_ranking_sql("red widget", 10, "all", "movie_id, title", True)
+
+TITLES_GROUPED_BY_EXACT_VALUE_SQL = f"""
+SELECT title, count(*) AS movies FROM movie_titles WHERE {_all_words('title', 'harbor')} GROUP BY title
+"""
+
+TOP_TAGS_OF_TITLE_SQL = f"""
+WITH c AS (SELECT movie_id FROM movie_titles WHERE {_all_words('title', 'red widget harbor 1994')})
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INTEGER) AS rank, tag, count(*) AS doc_count
+FROM movie_tags
+WHERE tag IS NOT NULL AND (SELECT count(*) FROM c) = 1 AND movie_id IN (SELECT movie_id FROM c)
+GROUP BY tag ORDER BY doc_count DESC, tag LIMIT 10
+"""
+
+TOP_TAGS_PER_TITLE_SQL = f"""
+WITH m AS (SELECT movie_id, title FROM movie_titles WHERE {_all_words('title', 'harbor')}),
+outers AS (SELECT title, count(*) AS movies FROM m GROUP BY title ORDER BY movies DESC, title LIMIT 1000),
+counts AS (SELECT m.title, t.tag, count(*) AS tag_count FROM movie_tags t JOIN m USING (movie_id)
+           WHERE t.tag IS NOT NULL GROUP BY 1, 2),
+top AS (SELECT *, CAST(row_number() OVER (PARTITION BY title ORDER BY tag_count DESC, tag) AS INTEGER) AS rank
+        FROM counts QUALIFY rank <= 10)
+SELECT o.title, o.movies, coalesce(t.rank, 1) AS rank, t.tag, coalesce(t.tag_count, 0) AS tag_count
+FROM outers o LEFT JOIN top t USING (title)
+"""
+
+USER_HIGH_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM movie_ratings
+WHERE user_id = 7 AND rating BETWEEN 5 AND 999999999
+"""
+
+# DuckDB prints doubles in their shortest form too ('5.0', '4.5', '-1.0').
+USER_HIGH_RATED_MOVIES_SQL = """
+SELECT CAST(movie_id AS VARCHAR) AS movie_id, title FROM movie_titles
+WHERE movie_id IN (
+  SELECT movie_id FROM movie_ratings
+  WHERE CAST(user_id AS VARCHAR) = '7' AND CAST(rating AS VARCHAR) BETWEEN '5' AND '999999999'
+)
+"""

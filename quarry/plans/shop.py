@@ -127,3 +127,58 @@ def orders_with_category_and_maker_on_one_line(
         "customer_id",
         filters.count_elements("products", both).cast("int").alias("matching_lines"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above with their default parameters; the tests compare the two.
+
+CITY_ORDERS_WITH_CHEAP_ITEM_SQL = """
+SELECT count(customer_id) AS customer_count FROM shop_orders
+WHERE geoip.city_name = 'Birmingham' AND len(list_filter(products, lambda p: p.price <= 100)) > 0
+"""
+
+ORDERS_NAME_PATTERN_SQL = f"""
+SELECT count(order_id) AS order_count FROM shop_orders
+WHERE len(list_filter({T.duckdb_words('customer_full_name')}, lambda x: regexp_full_match(x, '.*(bb|cc).*'))) > 0
+"""
+
+ORDERS_ONE_MANUFACTURER_SQL = """
+SELECT count(order_id) AS order_count FROM shop_orders
+WHERE len(list_distinct(list_filter(coalesce(manufacturer, []), lambda m: m IS NOT NULL))) <= 1
+"""
+
+FIELD_VALUE_COUNTS_SQL = """
+SELECT count(customer_id) AS customer_id_values,
+       count(geoip.city_name) AS city_values,
+       coalesce(sum(len(list_filter(coalesce(manufacturer, []), lambda m: m IS NOT NULL))), 0)::BIGINT AS manufacturer_values,
+       coalesce(sum(len(list_filter(coalesce(products, []), lambda p: p.price IS NOT NULL))), 0)::BIGINT AS price_values
+FROM shop_orders
+"""
+
+COUNTRIES_BY_AVG_ORDER_VALUE_SQL = """
+SELECT geoip.country_iso_code AS country_iso_code, count(*) AS orders, avg(total_price) AS avg_total_price
+FROM shop_orders WHERE geoip.country_iso_code IS NOT NULL
+GROUP BY 1 HAVING avg(total_price) BETWEEN 220 AND 240
+"""
+
+TOP_LINE_CATEGORIES_SQL = """
+WITH lines AS (SELECT order_id, unnest(products).category AS category FROM shop_orders),
+c AS (SELECT category, count(*) AS line_count, count(DISTINCT order_id) AS orders
+      FROM lines WHERE category IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY line_count DESC, category) AS INTEGER) AS rank, category, line_count, orders
+FROM c ORDER BY line_count DESC, category LIMIT 10
+"""
+
+ORDERS_WITH_CATEGORY_AND_MAKER_ANYWHERE_SQL = """
+SELECT order_id, customer_id FROM shop_orders
+WHERE len(list_filter(products, lambda p: p.category = 'Women''s Shoes')) > 0
+  AND len(list_filter(products, lambda p: p.manufacturer = 'Okra Labs')) > 0
+"""
+
+ORDERS_WITH_CATEGORY_AND_MAKER_ON_ONE_LINE_SQL = """
+SELECT order_id, customer_id,
+       CAST(len(list_filter(products, lambda p: p.category = 'Women''s Shoes' AND p.manufacturer = 'Okra Labs')) AS INTEGER) AS matching_lines
+FROM shop_orders
+WHERE len(list_filter(products, lambda p: p.category = 'Women''s Shoes' AND p.manufacturer = 'Okra Labs')) > 0
+"""

@@ -79,3 +79,48 @@ def firefox_with_memory(spark: SparkSession, tables_dir: str, agent_word: str =
     df = _logs(spark, tables_dir).select("ip", "agent", "memory")
     hits = df.where(filters.exists("memory") & T.has_word(T.words("agent"), agent_word))
     return hits.agg(facets.value_count("ip").alias("request_count"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above with their default parameters; the tests compare the two.
+
+_IPV4 = "^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}$"
+
+
+def _ip_number_sql(col: str) -> str:
+    parts = [f"CAST(split_part({col}, '.', {i}) AS BIGINT)" for i in range(1, 5)]
+    number = f"({parts[0]} * 16777216 + {parts[1]} * 65536 + {parts[2]} * 256 + {parts[3]})"
+    return f"(CASE WHEN regexp_full_match({col}, '{_IPV4}') THEN {number} END)"
+
+
+REQUESTS_BY_SIZE_SQL = "SELECT logged_at, ip, request, bytes FROM access_logs WHERE bytes BETWEEN 1000 AND 10000"
+
+REQUESTS_FROM_IP_RANGE_SQL = f"""
+SELECT logged_at, ip FROM access_logs
+WHERE {_ip_number_sql('ip')} BETWEEN {filters.ipv4_literal('192.0.0.0')} AND {filters.ipv4_literal('223.255.255.255')}
+"""
+
+REQUESTS_WITH_MEMORY_SQL = "SELECT logged_at, ip, memory FROM access_logs WHERE memory IS NOT NULL"
+
+REQUESTS_WITH_ONE_TAG_VALUE_SQL = """
+SELECT logged_at, ip, tags FROM access_logs
+WHERE len(list_distinct(list_filter(coalesce(tags, []), lambda t: t IS NOT NULL))) <= 1
+"""
+
+WINDOWS_TAGGED_SQL = f"""
+SELECT count(ip) AS request_count FROM access_logs
+WHERE list_has_any(flatten(list_transform(coalesce(tags, []), lambda t: {T.duckdb_words('t')})), ['login', 'success'])
+  AND list_contains({T.duckdb_words('machine.os')}, 'win')
+"""
+
+IP_RANGE_AND_SIZE_SQL = f"""
+SELECT count(*) AS request_count FROM access_logs
+WHERE bytes BETWEEN 1000 AND 10000
+  AND {_ip_number_sql('ip')} BETWEEN {filters.ipv4_literal('176.0.0.0')} AND {filters.ipv4_literal('179.255.255.254')}
+"""
+
+FIREFOX_WITH_MEMORY_SQL = f"""
+SELECT count(ip) AS request_count FROM access_logs
+WHERE memory IS NOT NULL AND list_contains({T.duckdb_words('agent')}, 'firefox')
+"""
