@@ -49,8 +49,7 @@ def osa_distance(a: str, b: str) -> int:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@pandas_udf("int")
-def _osa_batch(a: pd.Series, b: pd.Series) -> pd.Series:
+def _osa_series(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(
         [None if x is None or y is None else osa_distance(x, y) for x, y in zip(a, b)],
         dtype="Int32",
@@ -58,8 +57,8 @@ def _osa_batch(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def osa(a: Column, b: Column) -> Column:
-    """Column of OSA distances between two string columns."""
-    return _osa_batch(a, b)
+    """Column of OSA distances between two string columns (Arrow-batched)."""
+    return pandas_udf(_osa_series, "int")(a, b)
 
 
 def levenshtein_within(a: Column, b: Column, limit: int) -> Column:
