@@ -59,7 +59,7 @@ def query_words(query: str) -> list[str]:
         import regex
 
         return [m.group(0) for m in regex.finditer(WORD_PATTERN, query.lower())]
-    except ImportError:  # pragma: no cover - regex ships with the runtime
+    except ImportError:
         return _query_words_plain(query.lower())
 
 
