@@ -57,8 +57,8 @@ def ratings_of_title(spark: SparkSession, tables_dir: str, query: str = "Red Wid
     return found.unionByName(other)
 
 
-def title_lookup_status(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
-    """Status of a title lookup and its candidate movies (id, title)."""
+def title_lookup_status(spark: SparkSession, tables_dir: str, query: str = "red widget harbor 1994") -> DataFrame:
+    """Status of a title lookup (found, not_found, ambiguous) with each candidate movie."""
     res = lookup.resolve_by_words(_titles(spark, tables_dir).select("movie_id", "title"), "title", query)
     return res.candidate_rows("movie_id", "title")
 
@@ -357,3 +357,10 @@ WHERE movie_id IN (
   WHERE CAST(user_id AS VARCHAR) = '7' AND CAST(rating AS VARCHAR) BETWEEN '5' AND '999999999'
 )
 """
+
+TITLE_LOOKUP_STATUS_SQL = f"""
+WITH c AS (SELECT movie_id, title FROM movie_titles WHERE {_all_words('title', 'red widget harbor 1994')}),
+n AS (SELECT count(*) AS n FROM c)
+SELECT CASE WHEN n = 1 THEN 'found' WHEN n = 0 THEN 'not_found' ELSE 'ambiguous' END AS status, movie_id, title
+FROM c, n
+"""
