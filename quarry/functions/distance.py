@@ -57,8 +57,12 @@ def _osa_series(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def osa(a: Column, b: Column) -> Column:
-    """Column of OSA distances between two string columns (Arrow-batched)."""
-    return pandas_udf(_osa_series, "int")(a, b)
+    """Column of OSA distances between two string columns (Arrow-batched).
+
+    Marked nondeterministic only so that Catalyst evaluates it once where it
+    is projected, instead of copying it into filters above or below.
+    """
+    return pandas_udf(_osa_series, "int").asNondeterministic()(a, b)
 
 
 def levenshtein_within(a: Column, b: Column, limit: int) -> Column:

@@ -133,7 +133,7 @@ def description_match_all(spark: SparkSession, tables_dir: str, query: str = "ga
 def cast_fuzzy_match(spark: SparkSession, tables_dir: str, query: str = "Galowey Ashgrov") -> DataFrame:
     """Shows whose cast names hold every query word within two edits."""
     df = _shows(spark, tables_dir, "show_id", "cast_members")
-    matches = fuzzy_all_words(df, "cast_members", query, max_edits=2, expansions=50)
+    matches = fuzzy_all_words(df, "cast_members", query, max_edits=2, limit=50)
     return matches.select("show_id", "cast_members")
 
 

@@ -148,7 +148,7 @@ def movies_with_all_title_words(
 def movies_fuzzy_title(spark: SparkSession, tables_dir: str, query: str = "widgte harbr") -> DataFrame:
     """Movies whose title matches every query word within two edits."""
     df = _titles(spark, tables_dir).select("movie_id", "title")
-    return fuzzy_all_words(df, "title", query, max_edits=2, expansions=50).select(
+    return fuzzy_all_words(df, "title", query, max_edits=2, limit=50).select(
         "movie_id", "title", "edits"
     )
 

@@ -80,5 +80,5 @@ def test_fuzzy_keeps_only_closest_expansions(spark):
     # Three vocabulary words within reach of "abcd"; with one expansion only
     # the closest (then alphabetical) counts.
     df = spark.createDataFrame([(1, "abcd"), (2, "abce"), (3, "abdc")], "id int, t string")
-    got = {r.id for r in fuzzy_all_words(df, "t", "abcx", expansions=1).collect()}
+    got = {r.id for r in fuzzy_all_words(df, "t", "abcx", limit=1).collect()}
     assert got == {1}
