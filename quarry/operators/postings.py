@@ -49,12 +49,53 @@ class TermStatistics:
         )
 
     def write(self, folder: str, mode: str = "overwrite") -> None:
-        """Write the three tables as Parquet under ``folder``."""
-        self.postings.write.mode(mode).parquet(f"{folder}/postings")
+        """Write the three tables as Parquet under ``folder``.
+
+        Postings are sorted by term inside each file, so a search that filters
+        on its query terms skips every other row group using Parquet min/max
+        statistics.
+        """
+        self.postings.sortWithinPartitions("term").write.mode(mode).parquet(f"{folder}/postings")
         self.doc_freq.write.mode(mode).parquet(f"{folder}/doc_freq")
         self.totals.write.mode(mode).parquet(f"{folder}/totals")
 
 
+def read_term_statistics(spark, folder: str) -> TermStatistics:
+    """Term statistics tables written by :meth:`TermStatistics.write`."""
+    return TermStatistics(
+        postings=spark.read.parquet(f"{folder}/postings"),
+        doc_freq=spark.read.parquet(f"{folder}/doc_freq"),
+        totals=spark.read.parquet(f"{folder}/totals"),
+    )
+
+
+def bm25_from_postings(stats: TermStatistics, id_col: str, terms: list[str], *, match: str = "any") -> DataFrame:
+    """BM25 scores of documents from stored term statistics, without the text.
+
+    Only postings of the query terms are read (a pushed-down ``IN`` filter on
+    the sorted term column). The query terms' document frequencies are at most
+    one row per query term, so they are broadcast; corpus totals arrive as
+    scalar subqueries. Scores are summed per document with partial
+    aggregation. ``match`` is ``any`` (some query word) or ``all`` (every one).
+    Returns ``id_col`` and ``_score``; scores equal the scan-based ones.
+    """
+    uniq = list(dict.fromkeys(terms))
+    if not uniq:
+        return stats.postings.select(id_col).limit(0).withColumn("_score", F.lit(0.0))
+    weights = F.create_map(*[x for t in uniq for x in (F.lit(t), F.lit(float(terms.count(t))))])
+    n_docs = stats.totals.select("n_docs").scalar()
+    avg_length = stats.totals.select("avg_length").scalar()
+    dfs = F.broadcast(stats.doc_freq.where(F.col("term").isin(uniq)))
+    hits = stats.postings.where(F.col("term").isin(uniq)).join(dfs, "term")
+    idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
+    norm = F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("doc_length") / avg_length)
+    part = F.element_at(weights, F.col("term")) * idf * F.lit(2.2) * F.col("tf") / (F.col("tf") + norm)
+    scored = hits.groupBy(id_col).agg(F.sum(part).alias("_score"), F.count(F.lit(1)).alias("_terms"))
+    if match == "all":
+        scored = scored.where(F.col("_terms") == len(uniq))
+    return scored.select(id_col, "_score")
+
+
 def term_statistics_tables(df: DataFrame, id_col: str, text: str) -> TermStatistics:
     """Build the term statistics of ``text``, documents keyed by ``id_col``."""
     docs = df.select(F.col(id_col), T.words(text).alias("_words"))

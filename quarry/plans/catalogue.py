@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from quarry.functions import text as T
 from quarry.operators import facets, filters, ranking
 from quarry.operators.fuzzy import fuzzy_all_words
-from quarry.operators.postings import term_statistics_tables
-from quarry.sources.tables import read_table
+from quarry.operators.postings import bm25_from_postings, read_term_statistics, term_statistics_tables
+from quarry.sources.tables import read_table, run_dir
 
 
 def _shows(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -250,10 +250,39 @@ def countries_per_rating(spark: SparkSession, tables_dir: str, n: int = 3) -> Da
     ).select("content_rating", "rating_shows", "rank", "country", "country_shows")
 
 
-def description_term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Postings of show descriptions with term and corpus statistics."""
+def description_term_statistics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the term statistics tables of show descriptions and return the postings.
+
+    Postings, document frequencies and corpus totals are written as Parquet
+    under ``out_dir`` (by default a new folder in the shared work folder); the
+    result is the stored postings with each term's ``df`` and the totals.
+    """
+    folder = out_dir or run_dir(spark, "term_statistics")
     df = _shows(spark, tables_dir, "show_id", "description")
-    return term_statistics_tables(df, "show_id", "description").postings_with_stats()
+    term_statistics_tables(df, "show_id", "description").write(folder)
+    return read_term_statistics(spark, folder).postings_with_stats()
+
+
+def description_ranked_from_term_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    query: str = "winter journey home",
+    size: int = 10,
+    term_dir: str | None = None,
+) -> DataFrame:
+    """The best shows for a description query, served from stored term tables.
+
+    Builds the description term tables once (or reuses those in ``term_dir``)
+    and ranks from postings of the query words only, without rescanning the
+    text; the result equals :func:`description_ranked`.
+    """
+    if term_dir is None:
+        term_dir = run_dir(spark, "term_statistics")
+        shows = _shows(spark, tables_dir, "show_id", "description")
+        term_statistics_tables(shows, "show_id", "description").write(term_dir)
+    hits = bm25_from_postings(read_term_statistics(spark, term_dir), "show_id", T.query_words(query))
+    top = ranking.top_hits(hits, size, tie="show_id", with_total=True)
+    return top.select("rank", "show_id", "_score", "total")
 
 
 # ---------------------------------------------------------------------------

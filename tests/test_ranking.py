@@ -96,3 +96,20 @@ def test_nested_and_flat_user_ratings_agree(spark, data_root):
     expected = {r.movie_id for r in flat.join(titles, "movie_id", "left_semi").collect()}
     got = {int(r.movie_id) for r in movies.user_high_rated_movies(spark, path).collect()}
     assert got == expected
+
+
+def test_postings_ranking_equals_scan_ranking(spark, data_root, scratch):
+    from quarry.functions.text import query_words
+    from quarry.operators.postings import bm25_from_postings, read_term_statistics, term_statistics_tables
+
+    path = os.path.join(data_root, "sf0.01")
+    shows = spark.read.parquet(os.path.join(path, "show_catalogue.parquet")).select("show_id", "description")
+    term_statistics_tables(shows, "show_id", "description").write(f"{scratch}/terms")
+    stats = read_term_statistics(spark, f"{scratch}/terms")
+    for query, match in [("Winter journey winter", "any"), ("garden houtita", "all")]:
+        fn = ranking.match_any if match == "any" else ranking.match_all
+        scan = {r.show_id: r._score for r in fn(shows, "description", query).collect()}
+        stored = {r.show_id: r._score for r in bm25_from_postings(stats, "show_id", query_words(query), match=match).collect()}
+        assert scan.keys() == stored.keys() and scan
+        for k in scan:
+            assert stored[k] == pytest.approx(scan[k], rel=1e-9)
