@@ -66,3 +66,34 @@ def test_mapping_matches_model(spark, texts):
 def test_trim_space_unicode(spark):
     assert _apply(spark, html.trim_space, ["\n  a b \t\n"]) == ["a b"]
     assert re.sub(r"\s+", " ", "a \n b") == "a b"
+
+
+def python_clean(doc: str | None) -> str | None:
+    """Plain-Python model of the cleaning steps, for comparison."""
+    import html as stdlib_html
+
+    if doc is None:
+        return None
+    t = doc[1:] if doc.startswith("﻿") else doc
+    t = re.sub(r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", "", t)
+    t = re.sub(r"(?s)<!--.*?-->", "", t)
+    t = re.sub(r"(?i)<!doctype[^>]*>", "", t)
+    inline = "|".join(html.INLINE_TAGS)
+    t = re.sub(rf"(?i)</?(?:{inline})\b[^>]*>", "", t)
+    t = re.sub(r"</?[A-Za-z][^>]*>", "\n", t)
+    t = stdlib_html.unescape(t)
+    return one_pass_model(t, html.ROMAN_NUMERALS).strip()
+
+
+def test_landed_html_files_match_python_model(spark, data_root):
+    import os
+
+    from quarry.plans.cleaning import clean_html_files
+
+    path = os.path.join(data_root, "sf0.01")
+    files = spark.read.parquet(os.path.join(path, "landed_files.parquet"))
+    source = {r.file_path: r.content for r in files.where(files.file_name.endswith(".html")).collect()}
+    got = {r.file_path: r.text for r in clean_html_files(spark, path).collect()}
+    assert got.keys() == source.keys() and got
+    for k, doc in source.items():
+        assert " ".join(got[k].split()) == " ".join(python_clean(doc).split()), k
