@@ -139,6 +139,37 @@ def has_all_words(tokens: Column, terms: list[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def _substring_prefilter(text: Column | str, terms: list[str], combine: str) -> Column:
+    lowered = F.lower(_col(text))
+    pre = None
+    for t in dict.fromkeys(terms):
+        c = F.instr(lowered, t) > 0
+        pre = c if pre is None else (pre | c if combine == "or" else pre & c)
+    return F.coalesce(pre, F.lit(False))
+
+
+def text_has_any_word(text: Column | str, terms: list[str]) -> Column:
+    """``text`` has at least one of the query words; never null.
+
+    A word of the text is a substring of its lower-cased form, so a cheap
+    substring test runs first and words are extracted only for rows that
+    pass it.
+    """
+    if not terms:
+        return F.lit(False)
+    return _substring_prefilter(text, terms, "or") & has_any_word(words(text), terms)
+
+
+def text_has_all_words(text: Column | str, terms: list[str]) -> Column:
+    """``text`` has every query word (nothing matches an empty query); never null.
+
+    Pre-filtered by substring tests like :func:`text_has_any_word`.
+    """
+    if not terms:
+        return F.lit(False)
+    return _substring_prefilter(text, terms, "and") & has_all_words(words(text), terms)
+
+
 def word_matches_regex(tokens: Column, pattern: str) -> Column:
     """True when some word matches the Java ``pattern`` as a whole.
 

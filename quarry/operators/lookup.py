@@ -48,7 +48,7 @@ class Resolution:
 def resolve_by_words(entities: DataFrame, title: str, query: str) -> Resolution:
     """Entities whose ``title`` holds every word of ``query``, in any order."""
     terms = T.query_words(query)
-    cands = entities.where(T.has_all_words(T.words(title), terms))
+    cands = entities.where(T.text_has_all_words(title, terms))
     n = cands.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     return Resolution(candidates=cands, n_candidates=n)
 

@@ -103,16 +103,38 @@ def score_field(df: DataFrame, text: Column | str, terms: list[str]) -> Column:
     return bm25_score(tokens, terms, field_stats(df, tokens, terms))
 
 
+def count_where(df: DataFrame, cond: Column) -> Column:
+    """Scalar subquery: how many rows of ``df`` satisfy ``cond``.
+
+    It aggregates the unfiltered input, so Spark merges it with the corpus
+    statistics of the same input into one pass.
+    """
+    return df.agg(F.count(F.when(cond, F.lit(1))).alias("n")).select("n").scalar()
+
+
+@dataclass(frozen=True)
+class Matches:
+    """Matching rows with their ``_score``, and the number of matches."""
+
+    hits: DataFrame
+    total: Column
+
+
 def match_any(
     df: DataFrame, text: str, query: str, *, score: str = "_score"
 ) -> DataFrame:
     """Rows whose ``text`` has at least one query word, with their BM25 score."""
+    return search_any(df, text, query, score=score).hits
+
+
+def search_any(df: DataFrame, text: str, query: str, *, score: str = "_score") -> Matches:
+    """:func:`match_any` with the match count."""
     terms = T.query_words(query)
     tokens = T.words(text)
     stats = field_stats(df, tokens, terms)
-    return df.where(T.has_any_word(tokens, terms)).withColumn(
-        score, bm25_score(tokens, terms, stats)
-    )
+    cond = T.text_has_any_word(text, terms)
+    hits = df.where(cond).withColumn(score, bm25_score(tokens, terms, stats))
+    return Matches(hits, count_where(df, cond))
 
 
 def match_all(
@@ -122,12 +144,17 @@ def match_all(
 
     A query without words matches nothing.
     """
+    return search_all(df, text, query, score=score).hits
+
+
+def search_all(df: DataFrame, text: str, query: str, *, score: str = "_score") -> Matches:
+    """:func:`match_all` with the match count."""
     terms = T.query_words(query)
     tokens = T.words(text)
     stats = field_stats(df, tokens, terms)
-    return df.where(T.has_all_words(tokens, terms)).withColumn(
-        score, bm25_score(tokens, terms, stats)
-    )
+    cond = T.text_has_all_words(text, terms)
+    hits = df.where(cond).withColumn(score, bm25_score(tokens, terms, stats))
+    return Matches(hits, count_where(df, cond))
 
 
 def multi_field_match(
@@ -138,16 +165,22 @@ def multi_field_match(
     The score is the best per-field BM25 score; each field has its own
     statistics.
     """
+    return search_fields(df, fields, query, score=score).hits
+
+
+def search_fields(df: DataFrame, fields: list[str], query: str, *, score: str = "_score") -> Matches:
+    """:func:`multi_field_match` with the match count."""
     terms = T.query_words(query)
     cond = None
     scores = []
     for f in fields:
         tokens = T.words(f)
-        c = T.has_any_word(tokens, terms)
+        c = T.text_has_any_word(f, terms)
         cond = c if cond is None else cond | c
         scores.append(bm25_score(tokens, terms, field_stats(df, tokens, terms)))
+    cond = cond if cond is not None else F.lit(False)
     best = scores[0] if len(scores) == 1 else F.greatest(*scores)
-    return df.where(cond if cond is not None else F.lit(False)).withColumn(score, best)
+    return Matches(df.where(cond).withColumn(score, best), count_where(df, cond))
 
 
 def top_hits(
@@ -157,13 +190,12 @@ def top_hits(
     score: str = "_score",
     tie: str,
     rank: str = "rank",
-    with_total: bool = False,
+    total: Column | None = None,
 ) -> DataFrame:
     """The ``size`` best rows by ``score``, ties by ``tie`` ascending.
 
-    Adds a 1-based ``rank``. With ``with_total`` every row also carries
-    ``total``, the number of all rows of ``df`` (matches before the cut),
-    delivered as a scalar subquery. ``size`` 0 gives no rows.
+    Adds a 1-based ``rank``, and ``total`` when a match count is given.
+    ``size`` 0 gives no rows.
     """
     if size <= 0:
         top = df.limit(0)
@@ -174,8 +206,7 @@ def top_hits(
         rank,
         F.row_number().over(Window.orderBy(F.col(score).desc(), F.col(tie).asc())).cast("int"),
     )
-    if with_total:
-        total = df.agg(F.count(F.lit(1)).alias("total")).select("total").scalar()
+    if total is not None:
         ranked = ranked.withColumn("total", total)
     return ranked
 

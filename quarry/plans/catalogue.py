@@ -28,8 +28,8 @@ def _shows(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
 def titles_by_words(spark: SparkSession, tables_dir: str, query: str = "silent harbor", size: int = 10) -> DataFrame:
     """The best shows whose title has any query word, with the match count."""
     df = _shows(spark, tables_dir, "show_id", "title")
-    hits = ranking.match_any(df, "title", query)
-    top = ranking.top_hits(hits, size, tie="show_id", with_total=True)
+    found = ranking.search_any(df, "title", query)
+    top = ranking.top_hits(found.hits, size, tie="show_id", total=found.total)
     return top.select("rank", "show_id", "title", "_score", "total")
 
 
@@ -66,8 +66,8 @@ def titles_by_any_field(
 ) -> DataFrame:
     """Best shows where a query word occurs in any chosen field, best field scoring."""
     df = _shows(spark, tables_dir, "show_id", *fields)
-    hits = ranking.multi_field_match(df, list(fields), query)
-    top = ranking.top_hits(hits, size, tie="show_id", with_total=True)
+    found = ranking.search_fields(df, list(fields), query)
+    top = ranking.top_hits(found.hits, size, tie="show_id", total=found.total)
     return top.select("rank", "show_id", "_score", "total")
 
 
@@ -88,12 +88,9 @@ def titles_combined(
     tokens = T.words("title")
     title_score = ranking.bm25_score(tokens, terms, ranking.field_stats(df, tokens, terms))
     country_score = ranking.keyword_idf(df, F.col("country"), country)
-    hits = df.where(
-        filters.term("country", country)
-        & filters.term("release_year", year)
-        & T.has_any_word(tokens, terms)
-    ).withColumn("_score", title_score + country_score + F.lit(1.0))
-    top = ranking.top_hits(hits, size, tie="show_id", with_total=True)
+    cond = filters.term("country", country) & filters.term("release_year", year) & T.text_has_any_word("title", terms)
+    hits = df.where(cond).withColumn("_score", title_score + country_score + F.lit(1.0))
+    top = ranking.top_hits(hits, size, tie="show_id", total=ranking.count_where(df, cond))
     return top.select("rank", "show_id", "title", "_score", "total")
 
 
@@ -115,7 +112,7 @@ def tokenize_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_token_filter(spark: SparkSession, tables_dir: str, word: str = "harbor") -> DataFrame:
     """Shows whose title has a word equal to ``word``, compared unchanged."""
     df = _shows(spark, tables_dir, "show_id", "title")
-    return df.where(T.has_word(T.words("title"), word))
+    return df.where(T.text_has_any_word("title", [word]))
 
 
 def description_match_any(spark: SparkSession, tables_dir: str, query: str = "Winter journey") -> DataFrame:
@@ -183,7 +180,7 @@ def storm_series_search(
     return df.where(
         filters.term("show_type", show_type)
         & filters.between("release_year", low, high)
-        & T.has_all_words(tokens, terms)
+        & T.text_has_all_words("description", terms)
     ).select("show_id", (text_score + type_score + F.lit(1.0)).alias("_score"))
 
 
@@ -192,8 +189,8 @@ def description_ranked(
 ) -> DataFrame:
     """The best shows for a free-text description query, with the match count."""
     df = _shows(spark, tables_dir, "show_id", "description")
-    hits = ranking.match_any(df, "description", query)
-    top = ranking.top_hits(hits, size, tie="show_id", with_total=True)
+    found = ranking.search_any(df, "description", query)
+    top = ranking.top_hits(found.hits, size, tie="show_id", total=found.total)
     return top.select("rank", "show_id", "_score", "total")
 
 
@@ -210,8 +207,8 @@ def description_hits_with_facets(
     every match, not only the hits.
     """
     df = _shows(spark, tables_dir, "show_id", "description", "content_rating")
-    matches = ranking.match_all(df, "description", query)
-    total = matches.agg(F.count(F.lit(1)).alias("t")).select("t").scalar()
+    found = ranking.search_all(df, "description", query)
+    matches, total = found.hits, found.total
     hits = ranking.top_hits(matches, size, tie="show_id").select(
         F.lit("hit").alias("kind"),
         "rank",
@@ -281,7 +278,8 @@ def description_ranked_from_term_tables(
         shows = _shows(spark, tables_dir, "show_id", "description")
         term_statistics_tables(shows, "show_id", "description").write(term_dir)
     hits = bm25_from_postings(read_term_statistics(spark, term_dir), "show_id", T.query_words(query))
-    top = ranking.top_hits(hits, size, tie="show_id", with_total=True)
+    total = hits.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    top = ranking.top_hits(hits, size, tie="show_id", total=total)
     return top.select("rank", "show_id", "_score", "total")
 
 

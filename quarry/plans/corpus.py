@@ -13,20 +13,20 @@ from quarry.functions import text as T
 from quarry.operators import ranking
 from quarry.operators.postings import term_statistics_tables
 from quarry.plans.cleaning import clean_html_column
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 
 def documents_ranked(spark: SparkSession, tables_dir: str, query: str = "thing attion", size: int = 10) -> DataFrame:
     """The best documents for a free-text query by BM25, with the match count."""
-    df = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    hits = ranking.match_any(df, "text", query)
-    top = ranking.top_hits(hits, size, tie="doc_id", with_total=True)
+    df = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = ranking.search_any(df, "text", query)
+    top = ranking.top_hits(found.hits, size, tie="doc_id", total=found.total)
     return top.select("rank", "doc_id", "_score", "total")
 
 
 def documents_term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-term document frequency over the corpus, with corpus totals."""
-    df = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    df = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     stats = term_statistics_tables(df, "doc_id", "text")
     return stats.doc_freq.select(
         "term",
@@ -38,7 +38,7 @@ def documents_term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def pages_plain_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw web page as clean plain text: ``page_id``, ``url``, ``text``."""
-    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    pages = spread(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return clean_html_column(pages, "html").select("page_id", "url", "text")
 
 

@@ -140,8 +140,8 @@ def movies_with_all_title_words(
     spark: SparkSession, tables_dir: str, query: str = "red widget", size: int = 10
 ) -> DataFrame:
     """The best movies whose title holds every query word, with the match count."""
-    hits = ranking.match_all(_titles(spark, tables_dir).select("movie_id", "title"), "title", query)
-    top = ranking.top_hits(hits, size, tie="movie_id", with_total=True)
+    found = ranking.search_all(_titles(spark, tables_dir).select("movie_id", "title"), "title", query)
+    top = ranking.top_hits(found.hits, size, tie="movie_id", total=found.total)
     return top.select("rank", "movie_id", "title", "_score", "total")
 
 
@@ -156,7 +156,7 @@ def movies_fuzzy_title(spark: SparkSession, tables_dir: str, query: str = "widgt
 def titles_grouped_by_exact_value(spark: SparkSession, tables_dir: str, word: str = "harbor") -> DataFrame:
     """Search titles by word, grouping the matches by their exact whole title."""
     df = _titles(spark, tables_dir).select("movie_id", "title")
-    matches = df.where(T.has_all_words(T.words("title"), T.query_words(word)))
+    matches = df.where(T.text_has_all_words("title", T.query_words(word)))
     return matches.groupBy("title").agg(F.count(F.lit(1)).alias("movies"))
 
 
@@ -188,7 +188,7 @@ def top_tags_per_title(
     without tags keeps one row with rank 1, a null tag and count 0.
     """
     titles = _titles(spark, tables_dir).select("movie_id", "title")
-    matches = titles.where(T.has_all_words(T.words("title"), T.query_words(query)))
+    matches = titles.where(T.text_has_all_words("title", T.query_words(query)))
     outers = matches.groupBy("title").agg(F.count(F.lit(1)).alias("movies"))
     outers = outers.orderBy(F.col("movies").desc(), F.col("title").asc()).limit(n_titles)
     tags = _tags(spark, tables_dir).select("movie_id", "tag").where(F.col("tag").isNotNull())

@@ -77,7 +77,7 @@ def ip_range_and_size(
 def firefox_with_memory(spark: SparkSession, tables_dir: str, agent_word: str = "firefox") -> DataFrame:
     """One row: requests whose agent has the word ``agent_word`` and that carry memory."""
     df = _logs(spark, tables_dir).select("ip", "agent", "memory")
-    hits = df.where(filters.exists("memory") & T.has_word(T.words("agent"), agent_word))
+    hits = df.where(filters.exists("memory") & T.text_has_any_word("agent", [agent_word]))
     return hits.agg(facets.value_count("ip").alias("request_count"))
 
 

@@ -42,3 +42,21 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under :func:`work_dir` for one run of ``job``."""
     return f"{work_dir(spark)}/quarry/{job}/{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields too few partitions.
+
+    CPU-heavy text work (word extraction, HTML cleaning) runs where the rows
+    are. A large input already arrives in many splits and is returned as it
+    is; a small file stored as one row group is read by one task, so it is
+    dealt round-robin to as many partitions as the cluster has cores. Planning
+    the scan to count its partitions runs no job.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df

@@ -63,10 +63,10 @@ def test_match_all_is_subset_and_empty_query_matches_nothing(docs):
 
 
 def test_top_hits_ranks_ties_by_id_and_counts_all(docs):
-    hits = ranking.match_any(docs, "text", "journey")
-    top = ranking.top_hits(hits, 1, tie="id", with_total=True).collect()
+    found = ranking.search_any(docs, "text", "journey")
+    top = ranking.top_hits(found.hits, 1, tie="id", total=found.total).collect()
     assert [(r.rank, r.total) for r in top] == [(1, 2)]
-    assert ranking.top_hits(hits, 0, tie="id").count() == 0
+    assert ranking.top_hits(found.hits, 0, tie="id").count() == 0
 
 
 def test_lookup_status(spark):
