@@ -11,8 +11,8 @@ Three tables describe a field for relevance scoring:
 Plan: words are exploded row by row and counted per (term, document). The
 partial aggregate runs before the shuffle, and every word of a document sits
 in one input row, so the shuffle carries finished postings. Document
-frequencies aggregate the postings per term (again partially first, so a word
-in every document costs one row per partition). Postings then join their
+frequencies count each document's distinct words per term (partially first,
+so a word in every document costs one row per partition). Postings then join their
 term's ``df`` on the term key; a very common term is a skewed key there, which
 adaptive execution splits (skew join), and the df side has one row per term.
 The corpus totals are one global aggregate delivered as scalar subqueries.
@@ -34,10 +34,14 @@ class TermStatistics:
     doc_freq: DataFrame
     totals: DataFrame
 
+    def totals_scalar(self):
+        """The corpus totals as one struct-valued scalar subquery."""
+        return self.totals.select(F.struct("n_docs", "avg_length").alias("t")).select("t").scalar()
+
     def postings_with_stats(self) -> DataFrame:
         """Postings with each term's ``df`` and the corpus totals on every row."""
-        n_docs = self.totals.select("n_docs").scalar()
-        avg_length = self.totals.select("avg_length").scalar()
+        t = self.totals_scalar()
+        n_docs, avg_length = t.getField("n_docs"), t.getField("avg_length")
         return self.postings.join(self.doc_freq, "term").select(
             "term",
             self.postings.columns[1],
@@ -83,8 +87,8 @@ def bm25_from_postings(stats: TermStatistics, id_col: str, terms: list[str], *,
     if not uniq:
         return stats.postings.select(id_col).limit(0).withColumn("_score", F.lit(0.0))
     weights = F.create_map(*[x for t in uniq for x in (F.lit(t), F.lit(float(terms.count(t))))])
-    n_docs = stats.totals.select("n_docs").scalar()
-    avg_length = stats.totals.select("avg_length").scalar()
+    totals = stats.totals_scalar()
+    n_docs, avg_length = totals.getField("n_docs"), totals.getField("avg_length")
     dfs = F.broadcast(stats.doc_freq.where(F.col("term").isin(uniq)))
     hits = stats.postings.where(F.col("term").isin(uniq)).join(dfs, "term")
     idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
@@ -97,7 +101,12 @@ def bm25_from_postings(stats: TermStatistics, id_col: str, terms: list[str], *,
 
 
 def term_statistics_tables(df: DataFrame, id_col: str, text: str) -> TermStatistics:
-    """Build the term statistics of ``text``, documents keyed by ``id_col``."""
+    """Build the term statistics of ``text``, documents keyed by ``id_col``.
+
+    Document frequencies come from each document's distinct words rather than
+    from the postings: the partial aggregate then leaves one row per term and
+    partition, so computing them shuffles little even when postings are huge.
+    """
     docs = df.select(F.col(id_col), T.words(text).alias("_words"))
     occurrences = docs.select(
         F.col(id_col),
@@ -107,9 +116,13 @@ def term_statistics_tables(df: DataFrame, id_col: str, text: str) -> TermStatist
     postings = occurrences.groupBy("term", id_col, "doc_length").agg(
         F.count(F.lit(1)).cast("int").alias("tf")
     ).select("term", id_col, "tf", "doc_length")
-    doc_freq = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    lengths = docs.select(F.size("_words").alias("n")).where(F.col("n") > 0)
-    totals = lengths.agg(
-        F.count(F.lit(1)).alias("n_docs"), F.avg("n").cast("double").alias("avg_length")
+    distinct_terms = docs.select(F.explode(F.array_distinct("_words")).alias("term"))
+    doc_freq = distinct_terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # Conditional aggregates rather than a filter, so no predicate is pushed
+    # below a repartition that spreads the text.
+    n = F.size("_words")
+    totals = docs.agg(
+        F.count(F.when(n > 0, F.lit(1))).alias("n_docs"),
+        F.avg(F.when(n > 0, n)).cast("double").alias("avg_length"),
     )
     return TermStatistics(postings=postings, doc_freq=doc_freq, totals=totals)

@@ -28,11 +28,9 @@ def documents_term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per-term document frequency over the corpus, with corpus totals."""
     df = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     stats = term_statistics_tables(df, "doc_id", "text")
+    totals = stats.totals_scalar()
     return stats.doc_freq.select(
-        "term",
-        "df",
-        stats.totals.select("n_docs").scalar().alias("n_docs"),
-        stats.totals.select("avg_length").scalar().alias("avg_length"),
+        "term", "df", totals.getField("n_docs").alias("n_docs"), totals.getField("avg_length").alias("avg_length")
     )
 
 
