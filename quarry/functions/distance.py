@@ -1,70 +1,62 @@
-"""Edit distance for fuzzy matching.
+"""Edit distance for fuzzy matching, as a column expression.
 
 The distance is optimal string alignment (restricted Damerau-Levenshtein) over
 Unicode code points: inserting, deleting or substituting one character, or
 swapping two neighbours, costs one edit, and no stretch is edited twice. So
 ``ab``/``ba`` is 1, ``ca``/``abc`` is 3 and ``é``/``e`` is 1.
 
-Spark has Levenshtein built in but not this distance. Levenshtein is used in
-the JVM as a cheap, exact pre-filter (OSA <= k implies Levenshtein <= 2k), and
-only the surviving vocabulary pairs, a small set, go through the Arrow-batched
-pandas function below.
+Spark has Levenshtein built in but not this distance, so it is written with
+Spark's higher-order array functions: the dynamic-programming table is filled
+row by row with ``aggregate``, each row cell by cell, keeping the previous two
+rows. It runs in the JVM; it is meant for short words (its cost grows with the
+product of the two lengths), and callers pre-filter pairs with the built-in
+Levenshtein first (OSA <= k implies Levenshtein <= 2k).
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-
-def osa_distance(a: str, b: str) -> int:
-    """Optimal string alignment distance of two strings."""
-    la, lb = len(a), len(b)
-    if la == 0:
-        return lb
-    if lb == 0:
-        return la
-    prev2: list[int] = []
-    prev = list(range(lb + 1))
-    for i in range(1, la + 1):
-        cur = [i] + [0] * lb
-        ai = a[i - 1]
-        for j in range(1, lb + 1):
-            cost = 0 if ai == b[j - 1] else 1
-            v = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
-            if i > 1 and j > 1 and ai == b[j - 2] and a[i - 2] == b[j - 1]:
-                v = min(v, prev2[j - 2] + 1)
-            cur[j] = v
-        prev2, prev = prev, cur
-    return prev[lb]
-
 
-# Ship this module's code with the task, so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def _osa_series(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(
-        [None if x is None or y is None else osa_distance(x, y) for x, y in zip(a, b)],
-        dtype="Int32",
-    )
+def _code_points(s: Column) -> Column:
+    # Java's "." matches one code point, so astral characters stay whole.
+    return F.regexp_extract_all(s, F.lit("(?s)."), 0)
 
 
 def osa(a: Column, b: Column) -> Column:
-    """Column of OSA distances between two string columns (Arrow-batched).
-
-    Marked nondeterministic only so that Catalyst evaluates it once where it
-    is projected, instead of copying it into filters above or below.
-    """
-    return pandas_udf(_osa_series, "int").asNondeterministic()(a, b)
+    """Optimal string alignment distance between two string columns."""
+    ca, cb = _code_points(a), _code_points(b)
+    la, lb = F.size(ca), F.size(cb)
+    first_row = F.sequence(F.lit(0), lb)
+
+    def next_row(acc, i):
+        prev, prev2 = acc["prev"], acc["prev2"]
+        ai = F.element_at(ca, i)
+
+        def next_cell(row, j):
+            bj = F.element_at(cb, j)
+            cost = F.when(ai == bj, F.lit(0)).otherwise(F.lit(1))
+            best = F.least(
+                F.element_at(prev, j + 1) + 1,  # deletion
+                F.element_at(row, j) + 1,  # insertion
+                F.element_at(prev, j) + cost,  # substitution or match
+            )
+            swap = F.when(
+                (i > 1) & (j > 1) & (ai == F.element_at(cb, j - 1)) & (F.element_at(ca, i - 1) == bj),
+                F.element_at(prev2, j - 1) + 1,
+            )
+            return F.concat(row, F.array(F.least(best, swap)))
+
+        row = F.aggregate(F.sequence(F.lit(1), lb), F.array(i), next_cell)
+        return F.struct(prev.alias("prev2"), row.alias("prev"))
+
+    table = F.aggregate(
+        F.sequence(F.lit(1), la), F.struct(first_row.alias("prev2"), first_row.alias("prev")), next_row
+    )
+    return F.when(la == 0, lb).when(lb == 0, la).otherwise(F.element_at(table["prev"], lb + 1))
 
 
 def levenshtein_within(a: Column, b: Column, limit: int) -> Column:
-    """True when the Levenshtein distance is at most ``limit`` (JVM-side)."""
+    """True when the Levenshtein distance is at most ``limit`` (JVM built-in)."""
     return F.levenshtein(a, b, limit) >= 0

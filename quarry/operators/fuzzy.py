@@ -5,9 +5,9 @@ Plan:
 1. The distinct vocabulary of the field (explode, then ``distinct`` with
    map-side dedup) is the only data the distance work sees.
 2. Each vocabulary word is paired with each query word (a handful) above the
-   distinct, kept when an exact JVM Levenshtein pre-filter allows it, and only
-   then measured with the exact distance, so Python sees distinct candidate
-   pairs only.
+   distinct, kept when the built-in Levenshtein pre-filter allows it, and only
+   then measured with the exact distance, so the costlier distance sees
+   distinct candidate pairs only.
 3. Each query word keeps its ``expansions`` closest words (fewest edits, then
    code-point order) through ``row_number`` over a window partitioned by the
    query word, which Spark limits per partition before the shuffle.

@@ -7,10 +7,28 @@ import functools
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quarry.functions.distance import osa_distance
+from pyspark.sql import functions as F
+
+from quarry.functions.distance import osa
 from quarry.operators.fuzzy import fuzzy_all_words
 
 
+def osa_distance(a: str, b: str) -> int:
+    """Optimal string alignment by the usual two-row dynamic programme."""
+    la, lb = len(a), len(b)
+    prev2, prev = [], list(range(lb + 1))
+    for i in range(1, la + 1):
+        cur = [i] + [0] * lb
+        for j in range(1, lb + 1):
+            cost = 0 if a[i - 1] == b[j - 1] else 1
+            v = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
+            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                v = min(v, prev2[j - 2] + 1)
+            cur[j] = v
+        prev2, prev = prev, cur
+    return prev[lb]
+
+
 def brute_osa(a: str, b: str) -> int:
     """Optimal string alignment by plain recursion over prefixes."""
 
@@ -28,20 +46,28 @@ def brute_osa(a: str, b: str) -> int:
     return d(len(a), len(b))
 
 
-def test_known_distances():
-    assert osa_distance("ab", "ba") == 1
-    assert osa_distance("ca", "abc") == 3
-    assert osa_distance("é", "e") == 1
-    assert osa_distance("widgte", "widget") == 1
-    assert osa_distance("", "abc") == 3
+def _spark_osa(spark, pairs):
+    df = spark.createDataFrame(pairs, "a string, b string")
+    return [r.d for r in df.select(osa(F.col("a"), F.col("b")).alias("d")).collect()]
+
+
+def test_known_distances(spark):
+    pairs = [("ab", "ba"), ("ca", "abc"), ("é", "e"), ("widgte", "widget"), ("", "abc"), ("abc", ""), ("", "")]
+    assert _spark_osa(spark, pairs) == [1, 3, 1, 1, 3, 3, 0]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet="abcé", max_size=6), st.text(alphabet="abcé", max_size=6))
-def test_osa_matches_brute_force(a, b):
+@given(st.text(alphabet="abcé😀", max_size=6), st.text(alphabet="abcé😀", max_size=6))
+def test_model_matches_brute_force(a, b):
     assert osa_distance(a, b) == brute_osa(a, b)
 
 
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.text(alphabet="abcé😀", max_size=7), st.text(alphabet="abcé😀", max_size=7)), min_size=1, max_size=60))
+def test_column_matches_model(spark, pairs):
+    assert _spark_osa(spark, pairs) == [osa_distance(a, b) for a, b in pairs]
+
+
 def test_fuzzy_all_words_matches_brute_force(spark):
     import regex
 

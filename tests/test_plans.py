@@ -32,6 +32,8 @@ BATCH_JOBS = [
     catalogue.titles_by_any_field,
     catalogue.titles_combined,
     catalogue.description_match_any,
+    catalogue.cast_fuzzy_match,
+    movies.movies_fuzzy_title,
     catalogue.description_hits_with_facets,
     catalogue.countries_per_rating,
     movies.ratings_of_title,
