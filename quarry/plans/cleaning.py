@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import html
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 
 def clean_html_column(df: DataFrame, text: str, out: str = "text", mapping: dict[str, str] | None = None) -> DataFrame:
@@ -21,5 +21,5 @@ def clean_html_column(df: DataFrame, text: str, out: str = "text", mapping: dict
 def clean_html_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed ``.html`` file as clean plain text: ``file_path``, ``text``."""
     files = read_table(spark, tables_dir, "landed_files").select("file_path", "file_name", "content")
-    files = files.where(F.col("file_name").endswith(".html"))
+    files = spread(files.where(F.col("file_name").endswith(".html")))
     return clean_html_column(files, "content").select("file_path", "text")
