@@ -216,7 +216,7 @@ def prefix_wildcard(text: str) -> str:
 
 
 # The same words for DuckDB's RE2 engine, which has no look-around; used by
-# the reference SQL that tests the jobs.
+# the expected-result SQL that tests the jobs.
 DUCKDB_WORD_PATTERN = r"(?:\p{L}\p{M}*(?:['’.:]\p{L}\p{M}*)*|\p{N}(?:['’.,;]\p{N})*|_)+"
 
 

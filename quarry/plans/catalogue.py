@@ -284,7 +284,7 @@ def description_ranked_from_term_tables(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names). Each
+# Expected-result SQL (DuckDB, tables registered as views under their names). Each
 # constant states what the job of the same name returns with its default
 # parameters; the tests compare the two.
 

@@ -41,7 +41,7 @@ def pages_plain_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# Expected-result SQL (DuckDB, tables registered as views under their names) for the
 # jobs above with their default parameters; the tests compare the two.
 
 

@@ -112,7 +112,7 @@ def carrier_metrics(spark: SparkSession, tables_dir: str, candidates: int = 10)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# Expected-result SQL (DuckDB, tables registered as views under their names) for the
 # jobs above with their default parameters; the tests compare the two.
 
 CANCELLED_LEGS_SQL = "SELECT flight_num, departed_at, carrier, cancelled FROM flight_legs WHERE cancelled = true"

@@ -82,7 +82,7 @@ def firefox_with_memory(spark: SparkSession, tables_dir: str, agent_word: str =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# Expected-result SQL (DuckDB, tables registered as views under their names) for the
 # jobs above with their default parameters; the tests compare the two.
 
 _IPV4 = "^(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}$"
