@@ -17,6 +17,7 @@ def _write(folder, name, text):
 
 
 def test_csv_reader_bom_quotes_and_empty_cells(spark, scratch):
+    # A made-up standings file for the test.
     _write(f"{scratch}/csv", "s.csv", '﻿Team,Rank,GD\r\n"Stone & Co, ""Ltd""",1,-3\r\n"Two\nLines",,5')
     rows = files.read_csv_files(spark, f"{scratch}/csv").orderBy("GD").collect()
     assert list(rows[0].asDict()) == ["Team", "Rank", "GD"]
@@ -31,6 +32,7 @@ def test_text_files_are_whole_documents(spark, scratch):
 
 
 def test_typed_load_converts_and_reports(spark, scratch):
+    # Made-up ratings for the test.
     _write(f"{scratch}/r", "ratings.csv", "userId,movieId,rating,timestamp\n1,10,4.5,60\n2,9,,\n")
     # A made-up nested movie document with numbers written as text.
     _write(

@@ -22,6 +22,7 @@ def test_keyword_range_is_text_order(spark):
 
 
 def test_ipv4_range_compares_numbers_and_rejects_malformed(spark):
+    # Made-up addresses for the test, including malformed ones.
     rows = [
         (1, "179.3.0.1"),
         (2, "179.255.255.255"),

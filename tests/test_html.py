@@ -33,6 +33,7 @@ def one_pass_model(text: str, mapping: dict[str, str]) -> str:
 
 
 def test_strip_html_order_and_entities(spark):
+    # Made-up markup for the test.
     got = _apply(spark, html.clean_text, ['<script>x="</p>"</script><b>a</b>&amp;lt;', None])
     assert got == ["a&lt;", None]
 

@@ -70,6 +70,7 @@ def test_top_hits_ranks_ties_by_id_and_counts_all(docs):
 
 
 def test_lookup_status(spark):
+    # Made-up titles for the test.
     titles = spark.createDataFrame(
         [(1, "Red Widget Harbor (1994)"), (2, "Blue Widget"), (3, "Blue Widget")], "movie_id long, title string"
     )
