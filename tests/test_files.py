@@ -71,3 +71,15 @@ def test_typed_load_rejects_bad_values_and_formats(spark, scratch):
         files.load_sources(spark, bad, f"{scratch}/out").collect()
     with pytest.raises(ValueError, match="unsupported"):
         files.load_sources(spark, [files.Source("x", f"{scratch}/s", "XML")], f"{scratch}/out")
+
+
+def test_cli_resolves_jobs_and_numbers():
+    from quarry import cli
+    from quarry.plans import catalogue
+    from quarry.streaming import feeds
+
+    assert cli.resolve("catalogue.titles_by_words") is catalogue.titles_by_words
+    assert cli.resolve("streaming.feeds.poll_once") is feeds.poll_once
+    assert (cli._value("10"), cli._value("2.5"), cli._value("red widget")) == (10, 2.5, "red widget")
+    with pytest.raises(SystemExit):
+        cli.resolve("catalogue.no_such_job")
