@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import html
+from quarry.sources.files import read_text_files
 from quarry.sources.tables import read_table, spread
 
 
@@ -23,3 +24,9 @@ def clean_html_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "landed_files").select("file_path", "file_name", "content")
     files = spread(files.where(F.col("file_name").endswith(".html")))
     return clean_html_column(files, "content").select("file_path", "text")
+
+
+def clean_html_paths(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`clean_html_files` for HTML files on disk (a folder, glob or file)."""
+    files = read_text_files(spark, path, keep_trailing_space=True)
+    return clean_html_column(spread(files), "content").select("file_path", "text")

@@ -53,13 +53,16 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str, *, keep_trailing_space: bool = False) -> DataFrame:
     """Each file under ``path`` as one row: ``file_path`` and ``content``.
 
-    A leading byte-order mark and trailing white space are removed.
+    A leading byte-order mark is removed, and trailing white space unless
+    ``keep_trailing_space``.
     """
     df = spark.read.text(path, wholetext=True)
-    content = F.regexp_replace(F.regexp_replace("value", "^" + BOM, ""), r"\s+$", "")
+    content = F.regexp_replace("value", "^" + BOM, "")
+    if not keep_trailing_space:
+        content = F.regexp_replace(content, r"\s+$", "")
     return df.select(F.col("_metadata.file_path").alias("file_path"), content.alias("content"))
 
 

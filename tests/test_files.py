@@ -83,3 +83,16 @@ def test_cli_resolves_jobs_and_numbers():
     assert (cli._value("10"), cli._value("2.5"), cli._value("red widget")) == (10, 2.5, "red widget")
     with pytest.raises(SystemExit):
         cli.resolve("catalogue.no_such_job")
+
+
+def test_csv_and_html_from_files_on_disk(spark, scratch):
+    from quarry.plans.cleaning import clean_html_paths
+    from quarry.plans.loads import load_csv_paths
+
+    # Made-up landed files for the test.
+    _write(f"{scratch}/in", "league.2023.1.csv", "﻿Team,GD\r\nMoon,-3\r\n")
+    _write(f"{scratch}/in", "notes.txt", "not a csv")
+    _write(f"{scratch}/web", "p.html", "<p>King George VI</p><script>x</script>")
+    recs = load_csv_paths(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [(r.collection, r.record_no, r.fields) for r in recs] == [("league", 1, {"Team": "Moon", "GD": "-3"})]
+    assert [r.text for r in clean_html_paths(spark, f"{scratch}/web").collect()] == ["King George 6"]
