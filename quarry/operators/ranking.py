@@ -97,12 +97,6 @@ def keyword_idf(df: DataFrame, column: Column, value) -> Column:
     return idf(stats.select("m").scalar(), stats.select("k").scalar())
 
 
-def score_field(df: DataFrame, text: Column | str, terms: list[str]) -> Column:
-    """BM25 score column of ``text`` over ``df`` for the query words."""
-    tokens = T.words(text)
-    return bm25_score(tokens, terms, field_stats(df, tokens, terms))
-
-
 def count_where(df: DataFrame, cond: Column) -> Column:
     """Scalar subquery: how many rows of ``df`` satisfy ``cond``.
 

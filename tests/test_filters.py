@@ -79,3 +79,12 @@ def test_value_range_bounds(spark):
     df = spark.createDataFrame([(1, 0.0), (2, 0.5), (3, 1000.0), (4, None), (5, 999.9)], "id int, d double")
     assert _ids(df, filters.value_range("d", gt=0, lt=1000)) == [2, 5]
     assert _ids(df, filters.value_range("d", gte=1000)) == [3]
+
+
+def test_terms_on_single_and_multi_valued_fields(spark):
+    df = spark.createDataFrame(
+        [(1, "Rain", ["login", "x"]), (2, "Heavy Fog", ["Login"]), (3, None, None), (4, "Fog", [])],
+        "id int, w string, tags array<string>",
+    )
+    assert _ids(df, filters.terms("w", ["Rain", "Heavy Fog"])) == [1, 2]
+    assert _ids(df, filters.terms_any("tags", ["login", "success"])) == [1]
