@@ -32,11 +32,14 @@ INLINE_TAGS = (
     "strong", "sub", "sup", "time", "tt", "u", "var",
 )
 
-_SCRIPT_STYLE = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
+# The inside of a tag: anything up to ">", skipping quoted attribute values,
+# which may themselves hold ">".
+_ATTRS = r"""[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*"""
+_SCRIPT_STYLE = r"(?is)<(script|style)\b" + _ATTRS + r">.*?</\1\s*>"
 _COMMENT = r"(?s)<!--.*?-->"
 _DOCTYPE = r"(?i)<!doctype[^>]*>"
-_INLINE = r"(?i)</?(?:" + "|".join(INLINE_TAGS) + r")\b[^>]*>"
-_ANY_TAG = r"</?[A-Za-z][^>]*>"
+_INLINE = r"(?i)</?(?:" + "|".join(INLINE_TAGS) + r")\b" + _ATTRS + ">"
+_ANY_TAG = r"</?[A-Za-z]" + _ATTRS + ">"
 
 # Roman numerals one to ten and their digits, the cleaner's default mapping.
 ROMAN_NUMERALS = {

@@ -47,6 +47,13 @@ def test_strip_html_blocks_become_breaks(spark):
     assert " ".join(got.split()) == "Title Café au lait"
 
 
+def test_quoted_attribute_values_may_hold_brackets(spark):
+    # Made-up markup for the test.
+    doc = """<p class="a>b"><a href='x>y' title="t">link</a> text</p>"""
+    (got,) = _apply(spark, html.clean_text, [doc])
+    assert " ".join(got.split()) == "link text"
+
+
 def test_roman_numerals_one_pass(spark):
     got = _apply(spark, lambda c: html.map_substrings(c, html.ROMAN_NUMERALS), ["Henry VIII India XIV XI", "VIV", "", None])
     assert got == ["Henry 8 1ndia 104 101", "65", "", None]
@@ -76,12 +83,13 @@ def python_clean(doc: str | None) -> str | None:
     if doc is None:
         return None
     t = doc[1:] if doc.startswith("﻿") else doc
-    t = re.sub(r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", "", t)
+    attrs = r"""[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*"""
+    t = re.sub(r"(?is)<(script|style)\b" + attrs + r">.*?</\1\s*>", "", t)
     t = re.sub(r"(?s)<!--.*?-->", "", t)
     t = re.sub(r"(?i)<!doctype[^>]*>", "", t)
     inline = "|".join(html.INLINE_TAGS)
-    t = re.sub(rf"(?i)</?(?:{inline})\b[^>]*>", "", t)
-    t = re.sub(r"</?[A-Za-z][^>]*>", "\n", t)
+    t = re.sub(rf"(?i)</?(?:{inline})\b" + attrs + ">", "", t)
+    t = re.sub(r"</?[A-Za-z]" + attrs + ">", "\n", t)
     t = stdlib_html.unescape(t)
     return one_pass_model(t, html.ROMAN_NUMERALS).strip()
 
@@ -98,3 +106,17 @@ def test_landed_html_files_match_python_model(spark, data_root):
     assert got.keys() == source.keys() and got
     for k, doc in source.items():
         assert " ".join(got[k].split()) == " ".join(python_clean(doc).split()), k
+
+
+def test_pages_match_python_model(spark, data_root):
+    import os
+
+    from quarry.plans.corpus import pages_plain_text
+
+    path = os.path.join(data_root, "sf0.01")
+    source = {r.page_id: r.html for r in spark.read.parquet(os.path.join(path, "pages.parquet")).collect()}
+    got = {r.page_id: r.text for r in pages_plain_text(spark, path).collect()}
+    assert got.keys() == source.keys() and got
+    for k, doc in source.items():
+        want = python_clean(doc)
+        assert (got[k] is None and want is None) or " ".join(got[k].split()) == " ".join(want.split()), k
