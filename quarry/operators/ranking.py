@@ -13,9 +13,12 @@ How it runs: the corpus statistics of a field are one global aggregate (partial
 aggregation on every partition, then a single tiny merge). They reach the
 scoring projection as a scalar subquery, which Spark evaluates once and
 substitutes as a value, so scoring needs neither a join nor a shuffle of the
-corpus. Term frequencies come from higher-order array functions on each row's
-word array, so nothing is exploded. Top-k uses ``orderBy(...).limit(k)``, which
-Spark plans as a per-partition top-k followed by a merge.
+corpus. The number of matches is counted in the same aggregate (Spark merges
+scalar subqueries over one input into one pass). Matching rows are found with
+a substring pre-filter on the lower-cased text before words are extracted,
+and term frequencies come from higher-order array functions on each row's
+word array, so nothing is exploded. Top-k uses ``orderBy(...).limit(k)``,
+which Spark plans as a per-partition top-k followed by a merge.
 """
 
 from __future__ import annotations
