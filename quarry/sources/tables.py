@@ -31,11 +31,18 @@ def work_dir(spark: SparkSession) -> str:
     none (a local run) is a fresh folder created and registered as the
     checkpoint directory.
     """
-    conf = spark.sparkContext.getConf()
-    path = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            path = None
     if not path:
         path = tempfile.mkdtemp(prefix="quarry-")
-        spark.sparkContext.setCheckpointDir(path)
+        try:
+            spark.sparkContext.setCheckpointDir(path)
+        except Exception:
+            spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
@@ -53,9 +60,8 @@ def spread(df: DataFrame) -> DataFrame:
     dealt round-robin to as many partitions as the cluster has cores. Planning
     the scan to count its partitions runs no job.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
         parts = df.rdd.getNumPartitions()
     except Exception:
         return df
