@@ -42,7 +42,7 @@ def work_dir(spark: SparkSession) -> str:
         try:
             spark.sparkContext.setCheckpointDir(path)
         except Exception:
-            spark.conf.set("spark.checkpoint.dir", path)
+            pass  # no context to register it with (a remote session)
     return path.rstrip("/")
 
 
