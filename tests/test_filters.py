@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.operators import filters
@@ -88,3 +90,34 @@ def test_terms_on_single_and_multi_valued_fields(spark):
     )
     assert _ids(df, filters.terms("w", ["Rain", "Heavy Fog"])) == [1, 2]
     assert _ids(df, filters.terms_any("tags", ["login", "success"])) == [1]
+
+
+def _ipv4_model(text):
+    """Number of a strict dotted IPv4 address, else None."""
+    if text is None:
+        return None
+    parts = text.split(".")
+    if len(parts) != 4:
+        return None
+    out = 0
+    for p in parts:
+        if not p.isascii() or not p.isdigit() or (len(p) > 1 and p[0] == "0") or int(p) > 255:
+            return None
+        out = out * 256 + int(p)
+    return out
+
+
+octet = st.one_of(st.integers(0, 300).map(str), st.sampled_from(["00", "01", "-1", "", " 1", "a", "٣"]))
+address = st.one_of(
+    st.lists(octet, min_size=4, max_size=4).map(".".join),
+    st.lists(octet, min_size=1, max_size=6).map(".".join),
+    st.text(max_size=8),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(address, min_size=1, max_size=40))
+def test_ipv4_number_matches_model(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, ip string")
+    got = [r.n for r in df.select("i", filters.ipv4_number("ip").alias("n")).orderBy("i").collect()]
+    assert got == [_ipv4_model(v) for v in values]
