@@ -56,3 +56,21 @@ def test_wildcard_escapes_like_metacharacters(spark):
     like = T.wildcard_to_like("a_b")
     assert sorted(r.id for r in df.where(F.col("t").like(like)).collect()) == [1]
     assert T.wildcard_to_like("g?ld*") == "g_ld%"
+
+
+def test_words_match_character_scanner_on_real_text(spark, data_root):
+    import os
+
+    path = os.path.join(data_root, "sf0.01")
+    sources = [
+        ("documents", "doc_id", "text"),
+        ("show_catalogue", "show_id", "description"),
+        ("show_catalogue", "show_id", "cast_members"),
+        ("movie_titles", "movie_id", "title"),
+        ("access_logs", "request", "agent"),
+    ]
+    for table, key, col in sources:
+        df = spark.read.parquet(os.path.join(path, f"{table}.parquet")).select(key, col)
+        for r in df.select(col, T.words(col).alias("w")).collect():
+            expected = T._query_words_plain((r[col] or "").lower())
+            assert list(r.w) == expected, (table, col, r[col][:80] if r[col] else r[col])
