@@ -160,7 +160,7 @@ def multi_field_search(
     return ranking.multi_field_match(df, list(fields), query).select("show_id", "_score")
 
 
-def storm_series_search(
+def shows_by_word_type_and_years(
     spark: SparkSession,
     tables_dir: str,
     word: str = "storm",
