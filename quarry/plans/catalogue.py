@@ -352,7 +352,7 @@ FROM hits ORDER BY _score DESC, show_id LIMIT {size}
 
 TITLES_BY_ANY_FIELD_SQL = _best_field_sql("red widget", ("title", "description"), 10)
 
-MULTI_FIELD_MATCH_SQL = _best_field_sql("crime dramas", ("title", "listed_in"), None)
+MULTI_FIELD_SEARCH_SQL = _best_field_sql("crime dramas", ("title", "listed_in"), None)
 
 
 def _combined_sql() -> str:
@@ -376,14 +376,14 @@ FROM hits ORDER BY _score DESC, show_id LIMIT 10
 
 TITLES_COMBINED_SQL = _combined_sql()
 
-MATCH_ALL_SQL = "SELECT show_id, 1.0::DOUBLE AS _score FROM show_catalogue"
+MATCH_ALL_SHOWS_SQL = "SELECT show_id, 1.0::DOUBLE AS _score FROM show_catalogue"
 
-TOKENIZE_CORPUS_SQL = f"""
+TOKENIZE_DESCRIPTIONS_SQL = f"""
 SELECT show_id, {_W('description')} AS words, CAST(len({_W('description')}) AS INTEGER) AS word_count
 FROM show_catalogue
 """
 
-TOKEN_FILTER_SQL = f"SELECT show_id, title FROM show_catalogue WHERE list_contains({_W('title')}, 'harbor')"
+TITLE_TOKEN_FILTER_SQL = f"SELECT show_id, title FROM show_catalogue WHERE list_contains({_W('title')}, 'harbor')"
 
 
 def _scored_sql(query: str, match: str) -> str:
@@ -399,23 +399,23 @@ SELECT show_id, {ranking.bm25_sql('w', terms, 'stats')} AS _score FROM docs, sta
 """
 
 
-MATCH_ANY_WORD_SQL = _scored_sql("Winter journey", "any")
+DESCRIPTION_MATCH_ANY_SQL = _scored_sql("Winter journey", "any")
 
-MATCH_ALL_WORDS_SQL = _scored_sql("garden houtita", "all")
+DESCRIPTION_MATCH_ALL_SQL = _scored_sql("garden houtita", "all")
 
-REGEXP_SEARCH_SQL = f"""
+DESCRIPTION_REGEXP_SQL = f"""
 SELECT show_id, list_sort(list_distinct(list_filter(w, lambda x: regexp_full_match(x, '[bcd]ou[a-z]{{2,}}')))) AS matched_words
 FROM (SELECT show_id, {_W('description')} AS w FROM show_catalogue)
 WHERE len(list_filter(w, lambda x: regexp_full_match(x, '[bcd]ou[a-z]{{2,}}'))) > 0
 """
 
-WILDCARD_SEARCH_SQL = f"""
+CAST_WILDCARD_SQL = f"""
 SELECT show_id, cast_members FROM show_catalogue
 WHERE len(list_filter({_W('cast_members')}, lambda x: x LIKE 'ro_a%')) > 0
 """
 
 
-def _bool_must_sql() -> str:
+def _word_type_and_years_sql() -> str:
     terms = ["storm"]
     return f"""
 WITH docs AS (SELECT *, {_W('description')} AS w FROM show_catalogue),
@@ -427,9 +427,9 @@ WHERE list_contains(w, 'storm') AND show_type = 'TV Show' AND release_year BETWE
 """
 
 
-BOOL_MUST_SQL = _bool_must_sql()
+SHOWS_BY_WORD_TYPE_AND_YEARS_SQL = _word_type_and_years_sql()
 
-BM25_RANK_SQL = _ranked_sql("description", "winter journey home", "show_id")
+DESCRIPTION_RANKED_SQL = _ranked_sql("description", "winter journey home", "show_id")
 
 
 def _hits_with_facets_sql() -> str:
@@ -451,13 +451,13 @@ SELECT u.*, total.total FROM (SELECT * FROM top UNION ALL SELECT * FROM facets)
 """
 
 
-HITS_WITH_FACETS_SQL = _hits_with_facets_sql()
+DESCRIPTION_HITS_WITH_FACETS_SQL = _hits_with_facets_sql()
 
-KEYWORD_RANGE_SQL = (
+CONTENT_RATING_RANGE_SQL = (
     "SELECT show_id, content_rating FROM show_catalogue WHERE content_rating BETWEEN 'PG' AND 'TV-14'"
 )
 
-TOP_TERMS_PER_GROUP_SQL = """
+COUNTRIES_PER_RATING_SQL = """
 WITH outers AS (
   SELECT content_rating, count(*) AS rating_shows FROM show_catalogue WHERE content_rating IS NOT NULL
   GROUP BY 1 ORDER BY rating_shows DESC, content_rating LIMIT 1000
@@ -472,7 +472,7 @@ SELECT o.content_rating, o.rating_shows, coalesce(t.rank, 1) AS rank, t.country,
 FROM outers o LEFT JOIN top t USING (content_rating)
 """
 
-TERM_STATISTICS_SQL = f"""
+DESCRIPTION_TERM_STATISTICS_SQL = f"""
 WITH docs AS (SELECT show_id, {_W('description')} AS w FROM show_catalogue),
 occ AS (SELECT show_id, CAST(len(w) AS INTEGER) AS doc_length, unnest(w) AS term FROM docs),
 postings AS (SELECT term, show_id, CAST(count(*) AS INTEGER) AS tf, doc_length FROM occ GROUP BY term, show_id, doc_length),
