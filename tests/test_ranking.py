@@ -114,3 +114,13 @@ def test_postings_ranking_equals_scan_ranking(spark, data_root, scratch):
         assert scan.keys() == stored.keys() and scan
         for k in scan:
             assert stored[k] == pytest.approx(scan[k], rel=1e-9)
+
+
+def test_lookup_job_status_rows(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    for query, status in [("zzqx nothing like this", "not_found"), ("harbor", "ambiguous")]:
+        rows = movies.ratings_of_title(spark, path, query).collect()
+        assert [(r.status, r.movie_id, r.user_id, r.rating, r.rated_at) for r in rows] == [(status, None, None, None, None)]
+        assert movies.top_tags_of_title(spark, path, query).count() == 0
+        statuses = {r.status for r in movies.title_lookup_status(spark, path, query).collect()}
+        assert statuses <= {status}
