@@ -108,3 +108,36 @@ def test_fuzzy_keeps_only_closest_expansions(spark):
     df = spark.createDataFrame([(1, "abcd"), (2, "abce"), (3, "abdc")], "id int, t string")
     got = {r.id for r in fuzzy_all_words(df, "t", "abcx", limit=1).collect()}
     assert got == {1}
+
+
+def _fuzzy_model(rows, query, limit=50, k=2):
+    """Brute force: ids -> summed least edits, as the fuzzy search defines it."""
+    from quarry.functions.text import _query_words_plain
+
+    words = {i: _query_words_plain((t or "").lower()) for i, t in rows}
+    vocab = sorted({w for ws in words.values() for w in ws})
+    terms = _query_words_plain(query.lower())
+    allowed = []
+    for q in terms:
+        near = sorted((d, v) for v in vocab if (d := osa_distance(q, v)) <= k)[:limit]
+        allowed.append({v: d for d, v in near})
+    out = {}
+    for i, ws in words.items():
+        best = [min((a[w] for w in ws if w in a), default=None) for a in allowed]
+        if all(b is not None for b in best):
+            out[i] = sum(best)
+    return out
+
+
+def test_fuzzy_jobs_match_brute_force_on_real_tables(spark, data_root):
+    import os
+
+    from quarry.plans import catalogue, movies
+
+    path = os.path.join(data_root, "sf0.01")
+    titles = spark.read.parquet(os.path.join(path, "movie_titles.parquet")).select("movie_id", "title").collect()
+    got = {r.movie_id: r.edits for r in movies.movies_fuzzy_title(spark, path).collect()}
+    assert got == _fuzzy_model([(r.movie_id, r.title) for r in titles], "widgte harbr") and 57 in got
+    shows = spark.read.parquet(os.path.join(path, "show_catalogue.parquet")).select("show_id", "cast_members").collect()
+    got = {r.show_id for r in catalogue.cast_fuzzy_match(spark, path).collect()}
+    assert got == set(_fuzzy_model([(r.show_id, r.cast_members) for r in shows], "Galowey Ashgrov"))
