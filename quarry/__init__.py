@@ -16,6 +16,8 @@ Layout:
 - ``quarry.sources``: loaders and writers of collections.
 - ``quarry.streaming``: feed polling and decoding of landed responses.
 - ``quarry.plans``: the named end-to-end jobs built from the above.
+- ``quarry.session``: a session builder with the settings the jobs expect.
+- ``quarry.cli``: run one job from the command line (``python -m quarry``).
 """
 
-__all__ = ["functions", "operators", "sources", "streaming", "plans"]
+__all__ = ["functions", "operators", "sources", "streaming", "plans", "session", "cli"]
