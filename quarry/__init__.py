@@ -9,10 +9,10 @@ work spreads over the cluster; there is no search server.
 
 Layout:
 
-- ``quarry.functions``: column expressions (tokens, IPv4 numbers, HTML
-  cleaning, substring mapping, edit distance).
-- ``quarry.operators``: DataFrame transforms (filters, ranking, facets,
-  nesting, lookups, term statistics).
+- ``quarry.functions``: column expressions (words, CSV records from file
+  text, HTML cleaning, substring mapping, edit distance).
+- ``quarry.operators``: DataFrame transforms (filters including IPv4 ranges,
+  ranking, fuzzy search, facets, nesting, lookups, term statistics).
 - ``quarry.sources``: loaders and writers of collections.
 - ``quarry.streaming``: feed polling and decoding of landed responses.
 - ``quarry.plans``: the named end-to-end jobs built from the above.
