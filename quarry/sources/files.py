@@ -127,7 +127,7 @@ def load_sources(spark: SparkSession, sources: list[Source], collections_dir: st
     for s in sources:
         if s.format.upper() not in ("CSV", "JSON"):
             raise ValueError(f"unsupported file format {s.format!r} for {s.name}; use CSV or JSON")
-    written = {}
+    written, observed = {}, {}
     for s in sources:
         if s.format.upper() == "CSV":
             raw = read_csv_files(spark, s.path)
@@ -136,6 +136,8 @@ def load_sources(spark: SparkSession, sources: list[Source], collections_dir: st
         flat = {k: ("nested" if isinstance(v, dict) else v) for k, v in s.kinds.items()}
         docs = C.with_kinds(typed(raw, s.kinds), flat).withColumn("_id", C.new_id())
         path = f"{collections_dir}/{s.name}"
-        C.write_collection(docs, path, mode="overwrite")
+        observed[s.name] = C.write_collection(docs, path, mode="overwrite")
         written[s.name] = (C.read_collection(spark, path), None)
+    if all(v is not None for v in observed.values()):
+        return C.observed_rows_report(spark, observed)
     return C.loaded_rows_report(written)
