@@ -58,9 +58,15 @@ def ratings_of_title(spark: SparkSession, tables_dir: str, query: str = "Red Wid
 
 
 def title_lookup_status(spark: SparkSession, tables_dir: str, query: str = "red widget harbor 1994") -> DataFrame:
-    """Status of a title lookup (found, not_found, ambiguous) with each candidate movie."""
+    """Status of a title lookup (found, not_found, ambiguous) with each candidate movie.
+
+    With no candidate, one ``not_found`` row with null id and title.
+    """
     res = lookup.resolve_by_words(_titles(spark, tables_dir).select("movie_id", "title"), "title", query)
-    return res.candidate_rows("movie_id", "title")
+    none = res.summary().where(F.col("status") == "not_found").select(
+        "status", F.lit(None).cast("long").alias("movie_id"), F.lit(None).cast("string").alias("title")
+    )
+    return res.candidate_rows("movie_id", "title").unionByName(none)
 
 
 def top_tags(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -363,4 +369,6 @@ WITH c AS (SELECT movie_id, title FROM movie_titles WHERE {_all_words('title', '
 n AS (SELECT count(*) AS n FROM c)
 SELECT CASE WHEN n = 1 THEN 'found' WHEN n = 0 THEN 'not_found' ELSE 'ambiguous' END AS status, movie_id, title
 FROM c, n
+UNION ALL
+SELECT 'not_found', NULL::BIGINT, NULL::VARCHAR FROM n WHERE n = 0
 """

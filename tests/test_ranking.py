@@ -122,5 +122,9 @@ def test_lookup_job_status_rows(spark, data_root):
         rows = movies.ratings_of_title(spark, path, query).collect()
         assert [(r.status, r.movie_id, r.user_id, r.rating, r.rated_at) for r in rows] == [(status, None, None, None, None)]
         assert movies.top_tags_of_title(spark, path, query).count() == 0
-        statuses = {r.status for r in movies.title_lookup_status(spark, path, query).collect()}
-        assert statuses <= {status}
+        report = movies.title_lookup_status(spark, path, query).collect()
+        assert {r.status for r in report} == {status}
+        if status == "not_found":
+            assert [(r.movie_id, r.title) for r in report] == [(None, None)]
+        else:
+            assert len(report) >= 2
