@@ -15,11 +15,10 @@ Everything is a Spark column expression; no Python runs on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.expressions import once
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -32,11 +31,6 @@ BROADCAST_ROWS = 1_000_000
 _SPACES = " \t\n\x0b\f\r"
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed a single time, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def words(text: Column) -> Column:
     """The lower-cased words of a text, parted by ASCII white space."""
     return F.split(F.lower(F.btrim(text.cast("string"), F.lit(_SPACES))), f"[{_SPACES}]+")
