@@ -11,10 +11,13 @@ and the registers of a union are the maxima of both. The search runs in steps:
 
 1. Documents with equal sets fall into one class, whose smallest id stands for it.
 2. Bands of four registers put similar classes into common buckets. Each member
-   is compared with its bucket's pivot, not with every other member.
-3. Where a bucket's members are still in several components, the members outside
-   its largest component are compared with all others, so no link is lost.
-4. Each comparison first estimates the similarity from all registers by maximum
+   is compared with the pivot of those of its size, not with every other member.
+3. Where a bucket's members are still in several components, those outside its
+   largest one are compared with the member that was most alike to all it met, as
+   the original of a group of edited copies is.
+4. Members that are still outside are compared with all others that share one of
+   their rarest shingles, so no link is lost.
+5. A comparison in steps 2 and 3 first estimates the similarity from all registers by maximum
    likelihood and drops pairs that are clearly too far apart; the rest is decided
    on the full sets of both texts.
 """
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -41,6 +44,8 @@ BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 1
 #: A pair is dropped when 0.75 or more is this much less likely (natural log) than the best estimate.
 LIKELIHOOD_DROP = 12.0
 LEAST_PERCENT = 75
+#: The most documents of either side that are compared in one group.
+BLOCK_ROWS = 1000
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _GRID = np.linspace(0.0, 1.0, 101)
@@ -165,6 +170,110 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return full.select("a", "b", "text_a", "text_b").mapInArrow(_similar_texts, "a long, b long")
 
 
+def _best_partner(likely: DataFrame) -> DataFrame:
+    """For each ``a``, the ``b`` with the most equal registers."""
+    return likely.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("m")).select("a", "m.b")
+
+
+def _parted_members(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several components, with the largest as ``main``.
+
+    Sets whose sizes allow the similarity are in the same or in neighbouring size
+    classes, so each member is in the buckets of two.
+    """
+    placed = members.join(found, "id", "left").select(
+        "band", F.explode(F.array(F.col("size"), F.col("size") + 1)).alias("size"), "id", F.coalesce("component", "id").alias("component")
+    )
+    sizes = placed.groupBy("band", "size", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band", "size").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("m"))
+    return saved(placed.join(main.where("parts > 1").select("band", "size", F.col("m.component").alias("main")), ["band", "size"]))
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and distinct shingle, with the size of the set."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        for first, data, rows in text_slices(batch.column(1)):
+            hashes, at = shingle_hashes(*word_hashes(data, rows))
+            sets = [np.unique(hashes[at[i] : at[i + 1]]) for i in range(len(rows) - 1)]
+            sizes = np.array([len(own) for own in sets])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(ids[first : first + len(sets)], sizes)),
+                    pa.array(np.concatenate(sets).view(np.int64)),
+                    pa.array(np.repeat(sizes, sizes)),
+                ],
+                ["id", "shingle", "n"],
+            )
+
+
+def _text_sets(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    sets = []
+    for chunk in texts.chunks:
+        for _, data, rows in text_slices(chunk):
+            hashes, at = shingle_hashes(*word_hashes(data, rows))
+            sets += [np.unique(hashes[at[i] : at[i + 1]]) for i in range(len(rows) - 1)]
+    return sets
+
+
+def _links_of_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
+    """For each document on the left, its closest link into every other component on the right."""
+    found = []
+    if left.num_rows and right.num_rows:
+        sets = _text_sets(right["text"])
+        sizes = np.array([len(own) for own in sets])
+        shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        shingles, owner = shingles[order], owner[order]
+        ids, components = right["id"].to_numpy(), right["component"].to_numpy()
+        for a, component, own in zip(left["id"].to_pylist(), left["component"].to_pylist(), _text_sets(left["text"])):
+            first, last = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
+            runs = last - first
+            at = np.repeat(first - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+            both = np.bincount(owner[at], minlength=len(sets))
+            near = np.flatnonzero((100 * both >= LEAST_PERCENT * (len(own) + sizes - both)) & (components != component))
+            found += [(a, int(ids[near[k]])) for k in np.unique(components[near], return_index=True)[1]]
+    return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+
+def _remaining_links(parted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between different components of ``parted``, enough to join all that belong together.
+
+    Two sets that are similar enough share one of their rarest shingles: with three
+    quarters in common, the rarest quarter and one more cannot all differ. Text that
+     """
+    who = parted.groupBy("id", "component").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
+    who = saved(who)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    rows = texts.join(who.select("id"), "id", "left_semi").mapInArrow(_shingle_rows, "id long, shingle long, n long")
+    rows = saved(rows)
+    often = rows.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    order = Window.partitionBy("id").orderBy(F.coalesce("often", F.lit(1)), "shingle")
+    ranked = rows.join(often, "shingle", "left").withColumn("place", F.row_number().over(order))
+    rarest = ranked.where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100) + 1) & F.col("often").isNotNull())
+    rarest = saved(rarest.select("id", "shingle", "n").join(who, "id"))
+    open_shingles = rarest.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
+    active = rarest.join(open_shingles.select("shingle"), "shingle", "left_semi").select("id").distinct()
+
+    family = saved(parted.select("main", "id", "component").distinct().join(active, "id", "left_semi"))
+    outside = F.col("component") != F.col("main")
+    sizes = family.groupBy("main").agg(
+        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.ceil(F.count_if(outside) / BLOCK_ROWS).cast("int").alias("outer")
+    )
+    members = family.join(sizes.where("outer > 0"), "main").join(texts, "id")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Rows of a family dealt over its own blocks, and repeated for each block of the other side."""
+        side = side.withColumn(f"{own}_no", F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
+        side = side.withColumn(f"{other}_no", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        names = ["main", "outer_no", "blocks_no", "id", "component", "text"]
+        return side.select(*(F.col(name).alias(name) for name in names))
+
+    keys = ["main", "outer_no", "blocks_no"]
+    outer = dealt(members.where(outside), "outer", "blocks").groupBy(*keys)
+    return outer.cogroup(dealt(members, "blocks", "outer").groupBy(*keys)).applyInArrow(_links_of_blocks, "a long, b long")
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -179,30 +288,28 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     leaders = full.groupBy(same_set).agg(F.min("doc_id").alias("id"))
     classes = saved(full.join(leaders.select("id"), F.col("doc_id") == F.col("id"), "left_semi").withColumnRenamed("doc_id", "id"))
 
-    buckets = classes.select("id", F.explode("bands").alias("band"))
+    buckets = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
+    shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    size_class = F.floor(F.log("n_shingles") / F.log(F.lit(100 / LEAST_PERCENT)) + 1e-9).cast("int")
+    members = saved(buckets.join(shared, "band").select("band", "id", size_class.alias("size")))
+
     rank = F.struct(F.xxhash64("id").alias("rank"), F.col("id").alias("pivot"))
-    pivots = buckets.groupBy("band").agg(F.count("*").alias("n"), F.min(rank).alias("p")).where("n > 1")
-    members = saved(buckets.join(pivots.select("band", "p.pivot"), "band"))
-
-    starred = members.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    likely = _likely_pairs(starred, classes)
-    best = likely.groupBy("a").agg(F.max(F.struct("agree", "b")).alias("m")).select("a", "m.b")
-    links = saved(_confirmed(best, docs))
-    found = connected_components(links)
-
-    placed = members.join(found, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("m"))
-    opened = saved(placed.join(main.where("parts > 1").select("band", F.col("m.component").alias("main")), "band"))
-    outside = opened.where("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("own"))
-    across = (
-        outside.join(opened.select("band", F.col("id").alias("y"), "component"), "band")
-        .where("own <> component")
-        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
-        .distinct()
-    )
-    late = saved(_confirmed(_likely_pairs(across, classes), docs))
-    found = connected_components(links.union(late))
+    pivots = members.groupBy("band", "size").agg(F.min(rank).alias("p")).select("band", "size", "p.pivot")
+    starred = members.join(pivots, ["band", "size"]).where("id <> pivot")
+    starred = starred.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    likely = saved(_likely_pairs(starred, classes))
+    links = saved(_confirmed(_best_partner(likely), docs))
+
+    ends = likely.select("a", "agree").union(likely.select("b", "agree"))
+    central = ends.groupBy(F.col("a").alias("id")).agg(F.avg("agree").alias("score"))
+    hubs = members.join(central, "id").groupBy("band", "size").agg(F.max(F.struct("score", F.col("id").alias("hub"))).alias("m"))
+    parted = _parted_members(members, connected_components(links))
+    toward = parted.where("component <> main").join(hubs.select("band", F.col("size").alias("hub_size"), "m.hub"), "band")
+    toward = toward.where("id <> hub and hub_size between size - 1 and size").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    links = saved(links.union(_confirmed(_best_partner(_likely_pairs(toward, classes)), docs)))
+
+    parted = _parted_members(members, connected_components(links))
+    found = connected_components(links.union(saved(_remaining_links(parted, docs))))
 
     component = leaders.join(found, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
     joined = sketched.select("doc_id", *same_set).join(component, same_set, "left")
