@@ -46,6 +46,8 @@ LIKELIHOOD_DROP = 12.0
 LEAST_PERCENT = 75
 #: The most documents of either side that are compared in one group.
 BLOCK_ROWS = 1000
+#: The most document ids (8 bytes each) that are broadcast.
+BROADCAST_IDS = 1_000_000
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _GRID = np.linspace(0.0, 1.0, 101)
@@ -163,9 +165,22 @@ def _likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id`` and ``text`` of the documents that ``ids`` names.
+
+    Up to ``BROADCAST_IDS`` ids go to the documents, so that no other text is
+    shuffled; more than that are joined by a shuffle.
+    """
+    ids = saved(ids.distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(ids, "id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    pairs = saved(pairs)
+    texts = _texts_of(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), docs)
     full = pairs.select("a", "b").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return full.select("a", "b", "text_a", "text_b").mapInArrow(_similar_texts, "a long, b long")
 
@@ -244,8 +259,7 @@ def _remaining_links(parted: DataFrame, docs: DataFrame) -> DataFrame:
      """
     who = parted.groupBy("id", "component").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
     who = saved(who)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-    rows = texts.join(who.select("id"), "id", "left_semi").mapInArrow(_shingle_rows, "id long, shingle long, n long")
+    rows = _texts_of(who.select("id"), docs).mapInArrow(_shingle_rows, "id long, shingle long, n long")
     rows = saved(rows)
     often = rows.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
     order = Window.partitionBy("id").orderBy(F.coalesce("often", F.lit(1)), "shingle")
@@ -253,14 +267,14 @@ def _remaining_links(parted: DataFrame, docs: DataFrame) -> DataFrame:
     rarest = ranked.where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100) + 1) & F.col("often").isNotNull())
     rarest = saved(rarest.select("id", "shingle", "n").join(who, "id"))
     open_shingles = rarest.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    active = rarest.join(open_shingles.select("shingle"), "shingle", "left_semi").select("id").distinct()
+    active = saved(rarest.join(open_shingles.select("shingle"), "shingle", "left_semi").select("id").distinct())
 
     family = saved(parted.select("main", "id", "component").distinct().join(active, "id", "left_semi"))
     outside = F.col("component") != F.col("main")
     sizes = family.groupBy("main").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), F.ceil(F.count_if(outside) / BLOCK_ROWS).cast("int").alias("outer")
     )
-    members = family.join(sizes.where("outer > 0"), "main").join(texts, "id")
+    members = family.join(sizes.where("outer > 0"), "main").join(_texts_of(active, docs), "id")
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         """Rows of a family dealt over its own blocks, and repeated for each block of the other side."""
