@@ -33,12 +33,14 @@ INLINE_TAGS = (
 )
 
 # The inside of a tag: anything up to ">", skipping quoted attribute values,
-# which may themselves hold ">".
-_ATTRS = r"""[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*"""
-_SCRIPT_STYLE = r"(?is)<(script|style)\b" + _ATTRS + r">.*?</\1\s*>"
+# which may themselves hold ">". Only a quote after "=" opens such a value.
+_ATTRS = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
+# What may follow a tag's name, so that <a-card> is not read as <a>.
+_NAME_END = r"(?=[\s/>])"
+_SCRIPT_STYLE = r"(?is)<(script|style)" + _NAME_END + _ATTRS + r">.*?</\1\s*>"
 _COMMENT = r"(?s)<!--.*?-->"
 _DOCTYPE = r"(?i)<!doctype[^>]*>"
-_INLINE = r"(?i)</?(?:" + "|".join(INLINE_TAGS) + r")\b" + _ATTRS + ">"
+_INLINE = r"(?i)</?(?:" + "|".join(INLINE_TAGS) + ")" + _NAME_END + _ATTRS + ">"
 _ANY_TAG = r"</?[A-Za-z]" + _ATTRS + ">"
 
 # Roman numerals one to ten and their digits, the cleaner's default mapping.
@@ -63,7 +65,7 @@ def strip_bom(text: Column) -> Column:
 def decode_entities(text: Column) -> Column:
     """Decode HTML entities; null stays null."""
     decoded = F.reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), text
+        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), F.replace(text, F.lit("&apos;"), F.lit("&#39;"))
     )
     return F.when(text.isNotNull(), decoded)
 

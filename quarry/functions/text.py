@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expression for one word; see the module docstring.
+# Java regular expression for one word; see the module docstring. Its groups are
+# possessive, so a word of any length is matched without recursion.
 WORD_PATTERN = (
-    r"[\p{L}\p{M}\p{N}_]+"
-    r"(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{N})['’.,;](?=\p{N}))[\p{L}\p{M}\p{N}_]+)*"
+    r"[\p{L}\p{M}\p{N}_]++"
+    r"(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{N})['’.,;](?=\p{N}))[\p{L}\p{M}\p{N}_]++)*+"
 )
 
 
@@ -109,7 +110,7 @@ def word_count(text: Column | str) -> Column:
 
 def term_frequency(tokens: Column, term: str) -> Column:
     """How many times ``term`` occurs in the word array ``tokens``."""
-    return F.size(F.filter(tokens, lambda t: t == F.lit(term)))
+    return F.size(tokens) - F.size(F.array_remove(tokens, term))
 
 
 def has_word(tokens: Column, term: str) -> Column:

@@ -1,10 +1,10 @@
 """Resolve one entity by title words, then use it to filter another table.
 
 The lookup stays inside one Spark plan: candidates are counted by a global
-aggregate that reaches the fact scan as a scalar subquery, and facts are kept
-with a left-semi join against the candidate ids. Nothing passes through the
-driver program, and when there is not exactly one candidate the semi join is
-gated off by the scalar condition, so no fact row survives.
+aggregate that also gives the id of a single match, and that id filters the fact
+scan as a scalar subquery. Nothing is joined or passes through the driver
+program, and without exactly one candidate the id is null, so no fact row
+survives.
 """
 
 from __future__ import annotations
@@ -54,6 +54,10 @@ def resolve_by_words(entities: DataFrame, title: str, query: str) -> Resolution:
 
 
 def facts_of_unique(resolution: Resolution, facts: DataFrame, key: str) -> DataFrame:
-    """Facts of the one resolved entity; none when zero or several matched."""
-    ids = resolution.candidates.select(key).where(resolution.n_candidates == 1)
-    return facts.join(ids, on=key, how="left_semi")
+    """Facts of the one resolved entity; none when zero or several matched.
+
+    The entity's key reaches the facts as a single value, so the facts are
+    filtered where they are read and never joined.
+    """
+    only = F.when(F.count(F.lit(1)) == 1, F.max(key)).alias(key)
+    return facts.where(F.col(key) == resolution.candidates.agg(only).scalar())

@@ -14,6 +14,9 @@ equal, but a popular movie's children never have to fit in one row.
 
 from __future__ import annotations
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ from quarry.operators import facets, filters, lookup, ranking
 from quarry.operators.fuzzy import fuzzy_all_words
 from quarry.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+LOGGED_TITLES = 10
+
 
 def _titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movie_titles").select("movie_id", "title", "genres")
@@ -171,10 +177,14 @@ def top_tags_of_title(
 ) -> DataFrame:
     """The most frequent tags of the one movie whose title holds the query words.
 
-    No rows when no movie or several movies match; see
-    :func:`title_lookup_status` for the status and candidates.
+    No rows when no movie or several movies match. The status of the lookup and
+    the first candidate titles are logged; :func:`title_lookup_status` returns
+    them all.
     """
     res = lookup.resolve_by_words(_titles(spark, tables_dir).select("movie_id", "title"), "title", query)
+    seen = res.candidates.select("title").orderBy("title").limit(LOGGED_TITLES).collect()
+    status = "not_found" if not seen else "found" if len(seen) == 1 else "ambiguous"
+    log.info("title lookup %r: %s %s", query, status, [row["title"] for row in seen])
     tags = lookup.facts_of_unique(res, _tags(spark, tables_dir).select("movie_id", "tag"), "movie_id")
     return facets.top_terms(tags, "tag", n).select("rank", "tag", "doc_count")
 
@@ -198,7 +208,7 @@ def top_tags_per_title(
     outers = matches.groupBy("title").agg(F.count(F.lit(1)).alias("movies"))
     outers = outers.orderBy(F.col("movies").desc(), F.col("title").asc()).limit(n_titles)
     tags = _tags(spark, tables_dir).select("movie_id", "tag").where(F.col("tag").isNotNull())
-    tagged = tags.join(matches, on="movie_id", how="inner")
+    tagged = tags.join(matches.join(outers.select("title"), on="title", how="left_semi"), on="movie_id", how="inner")
     counts = tagged.groupBy("title", "tag").agg(F.count(F.lit(1)).alias("tag_count"))
     w = Window.partitionBy("title").orderBy(F.col("tag_count").desc(), F.col("tag").asc())
     top = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
@@ -238,14 +248,11 @@ def user_high_rated_movies(
     and '-1.0' are not. Both conditions hold on the same child, which is one
     rating row; each movie appears once.
     """
-    ratings = _ratings(spark, tables_dir).select(
-        F.col("movie_id"),
-        F.col("user_id").cast("string").alias("child_user"),
-        rating_text("rating").alias("child_rating"),
-    )
-    hits = ratings.where(
-        filters.term("child_user", user_id) & filters.keyword_range("child_rating", low, high)
-    ).select("movie_id")
+    # A number equals the text only in its plain decimal form; compared as a number, it reaches the scan.
+    number = int(user_id) if re.fullmatch(r"0|-?[1-9][0-9]*", user_id) else None
+    ratings = _ratings(spark, tables_dir).where(F.col("user_id") == F.lit(number).cast("long"))
+    ratings = ratings.select("movie_id", rating_text("rating").alias("child_rating"))
+    hits = ratings.where(filters.keyword_range("child_rating", low, high)).select("movie_id")
     titles = _titles(spark, tables_dir).select("movie_id", "title")
     return titles.join(hits, on="movie_id", how="left_semi").select(
         F.col("movie_id").cast("string").alias("movie_id"), "title"

@@ -9,6 +9,7 @@ job with an error naming the field, instead of silently becoming null.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,12 +87,10 @@ def _convert(col: Column, kind, name: str) -> Column:
             col,
             lambda x: F.struct(*[_convert(x[k], v, f"{name}.{k}").alias(k) for k, v in kind.items()]),
         )
-    if kind == "date":
-        return C.epoch_seconds_to_timestamp(col)
-    target = KIND_TYPES[kind]
+    target = "timestamp" if kind == "date" else KIND_TYPES[kind]
     if target == "string":
         return col.cast("string")
-    converted = col.try_cast(target)
+    converted = C.epoch_seconds_to_timestamp(col) if kind == "date" else col.try_cast(target)
     bad = col.isNotNull() & (F.trim(col.cast("string")) != "") & converted.isNull()
     return F.when(bad, F.raise_error(F.concat(F.lit(f"field {name}: not a {kind}: "), col.cast("string")))).otherwise(
         converted
@@ -109,6 +108,16 @@ def typed(df: DataFrame, kinds: dict) -> DataFrame:
     return df.select(*cols)
 
 
+def check_convertible(collections: Iterable[DataFrame]) -> None:
+    """Compute every row of ``collections`` and keep nothing.
+
+    A value that does not convert stops the job here, before any earlier copy is
+    replaced.
+    """
+    for docs in collections:
+        docs.write.format("noop").mode("overwrite").save()
+
+
 def _string_schema(kinds: dict) -> str:
     def leaf(k):
         if isinstance(k, dict):
@@ -127,14 +136,18 @@ def load_sources(spark: SparkSession, sources: list[Source], collections_dir: st
     for s in sources:
         if s.format.upper() not in ("CSV", "JSON"):
             raise ValueError(f"unsupported file format {s.format!r} for {s.name}; use CSV or JSON")
-    written, observed = {}, {}
+    collections = {}
     for s in sources:
         if s.format.upper() == "CSV":
             raw = read_csv_files(spark, s.path)
         else:
             raw = read_json_lines(spark, s.path, _string_schema(s.kinds))
         flat = {k: ("nested" if isinstance(v, dict) else v) for k, v in s.kinds.items()}
-        docs = C.with_kinds(typed(raw, s.kinds), flat).withColumn("_id", C.new_id())
+        collections[s.name] = C.with_kinds(typed(raw, s.kinds), flat)
+    check_convertible(collections.values())
+    written, observed = {}, {}
+    for s in sources:
+        docs = collections[s.name].withColumn("_id", C.new_id())
         path = f"{collections_dir}/{s.name}"
         observed[s.name] = C.write_collection(docs, path, mode="overwrite")
         written[s.name] = (C.read_collection(spark, path), None)

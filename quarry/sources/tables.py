@@ -9,7 +9,6 @@ scalar predicates into the scan.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +26,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written collections and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local run) is a fresh folder created and registered as the
-    checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir``, or else the checkpoint folder
+    set on the context, or else the warehouse, which all executors share too.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -38,31 +36,10 @@ def work_dir(spark: SparkSession) -> str:
         except Exception:
             path = None
     if not path:
-        path = tempfile.mkdtemp(prefix="quarry-")
-        try:
-            spark.sparkContext.setCheckpointDir(path)
-        except Exception:
-            pass  # no context to register it with (a remote session)
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under :func:`work_dir` for one run of ``job``."""
     return f"{work_dir(spark)}/quarry/{job}/{uuid.uuid4().hex}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields too few partitions.
-
-    CPU-heavy text work (word extraction, HTML cleaning) runs where the rows
-    are. A large input already arrives in many splits and is returned as it
-    is; a small file stored as one row group is read by one task, so it is
-    dealt round-robin to as many partitions as the cluster has cores. Planning
-    the scan to count its partitions runs no job.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df
