@@ -39,8 +39,8 @@ UNWANTED = frozenset(
 MODEL_WORDS = 200_000
 #: What an unwanted word counts for when host names are split.
 UNWANTED_COUNT = 1000
-#: Each unwanted word is taken as seen on so many more unwanted hosts.
-UNWANTED_HOSTS = 5
+#: The least log-odds of an unwanted word, which decide unless most other words speak against it.
+UNWANTED_ODDS = 6.0
 LONGEST_WORD = 24
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -139,11 +139,9 @@ def learn_classifier(urls: DataFrame, splitter: Splitter) -> UrlClassifier:
     rows = counts.where("word is not null").orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(MODEL_WORDS).collect()
     hosts = once.select("host", "unwanted").distinct().agg(F.count_if("unwanted"), F.count_if(~F.col("unwanted"))).first()
     seen = {row["word"]: (row["bad"], row["good"]) for row in rows}
-    for word in UNWANTED:
-        bad, good = seen.get(word, (0, 0))
-        seen[word] = (bad + UNWANTED_HOSTS, good)
     all_bad, all_good = (sum(x[k] for x in seen.values()) + len(seen) for k in (0, 1))
     odds = {word: log((bad + 1) / all_bad) - log((good + 1) / all_good) for word, (bad, good) in seen.items()}
+    odds |= {word: max(odds.get(word, 0.0), UNWANTED_ODDS) for word in UNWANTED}
     return UrlClassifier(splitter, odds, log((hosts[0] + 1) / (hosts[1] + 1)), 0.0)
 
 
