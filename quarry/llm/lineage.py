@@ -7,9 +7,21 @@ from pyspark.sql import DataFrame
 from quarry.sources.tables import work_dir
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the session's shared checkpoint folder."""
+    """``df`` computed once and stored in the session's shared checkpoint folder.
+
+    The shuffle files it was computed from are removed at once: nothing reads them
+    again, and a job of many steps would otherwise fill the executors' disks.
+    """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_dir(spark))
-    return df.checkpoint()
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
