@@ -256,7 +256,8 @@ def _remaining_links(parted: DataFrame, docs: DataFrame) -> DataFrame:
 
     Two sets that are similar enough share one of their rarest shingles: with three
     quarters in common, the rarest quarter and one more cannot all differ. Text that
-     """
+    shares none of these with another component is not compared further.
+    """
     who = parted.groupBy("id", "component").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
     who = saved(who)
     rows = _texts_of(who.select("id"), docs).mapInArrow(_shingle_rows, "id long, shingle long, n long")
