@@ -52,16 +52,20 @@ class TermStatistics:
             avg_length.alias("avg_length"),
         )
 
-    def write(self, folder: str, mode: str = "overwrite") -> None:
-        """Write the three tables as Parquet under ``folder``.
-
-        Postings are sorted by term inside each file, so a search that filters
-        on its query terms skips every other row group using Parquet min/max
-        statistics.
+    def write(self, folder: str) -> None:
+        """Write the three tables as Parquet under ``folder``, which must not hold them yet.
+
+        Postings are range-partitioned and sorted by term and document, so the
+        postings of a term lie in one file, or in neighbouring files for a very
+        common term. A search for a few terms skips all other files and row groups
+        by their min/max statistics. Document frequencies are counted from the
+        stored postings, so the text is not split into words again for them.
         """
-        self.postings.sortWithinPartitions("term").write.mode(mode).parquet(f"{folder}/postings")
-        self.doc_freq.write.mode(mode).parquet(f"{folder}/doc_freq")
-        self.totals.write.mode(mode).parquet(f"{folder}/totals")
+        order = self.postings.columns[:2]
+        self.postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{folder}/postings")
+        stored = self.postings.sparkSession.read.parquet(f"{folder}/postings")
+        stored.groupBy("term").agg(F.count(F.lit(1)).alias("df")).write.parquet(f"{folder}/doc_freq")
+        self.totals.write.parquet(f"{folder}/totals")
 
 
 def read_term_statistics(spark, folder: str) -> TermStatistics:

@@ -7,6 +7,7 @@ import os
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from quarry.functions.text import WORD_PATTERN
 from quarry.operators import lookup, ranking
@@ -128,3 +129,23 @@ def test_lookup_job_status_rows(spark, data_root):
             assert [(r.movie_id, r.title) for r in report] == [(None, None)]
         else:
             assert len(report) >= 2
+
+
+def test_stored_postings_are_laid_out_by_term(spark, scratch):
+    from quarry.operators.postings import read_term_statistics, term_statistics_tables
+
+    texts = [(i, f"common {chr(97 + i % 26)}word {chr(97 + i % 7)}other common") for i in range(300)] + [(300, None), (301, "")]
+    folder = f"{scratch}/term_layout"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        term_statistics_tables(spark.createDataFrame(texts, "id long, text string"), "id", "text").write(folder)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stats = read_term_statistics(spark, folder)
+    ranges = stats.postings.selectExpr("_metadata.file_name f", "term", "id").groupBy("f").agg(
+        F.min(F.struct("term", "id")).alias("first"), F.max(F.struct("term", "id")).alias("last")
+    )
+    rows = sorted((tuple(r["first"]), tuple(r["last"])) for r in ranges.collect())
+    assert len(rows) > 1
+    assert all(last < first for (_, last), (first, _) in zip(rows, rows[1:]))
+    assert {r.term: r.df for r in stats.doc_freq.collect()}["common"] == 300
