@@ -7,9 +7,11 @@ chi-squared uniformity, runs above and below the middle, and serial correlation.
 The tests give one probability that random characters look that irregular; it is
 near 0 for words and names and spread evenly for random strings.
 
-How many strings of a length and alphabet lie in the upper half of that range tells
-how many random strings there are. A threshold is accepted only where strings that
-these do not account for are at most a tenth of those above it.
+How many different strings of a length and alphabet lie in the upper half of that
+range tells how many random strings there are. A threshold is accepted only where
+strings that these do not account for are at most a tenth of those above it. Where few
+strings are known, sampling error is allowed for, and the number of word-like strings
+tells how many of them may have got above the threshold.
 
 Everything is a Spark column expression; no Python runs on the executors. Positions
 count code points from 0, ends are exclusive.
@@ -17,6 +19,8 @@ count code points from 0, ends are exclusive.
 
 from __future__ import annotations
 
+from math import sqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +42,10 @@ ALPHABETS = {
 }
 THRESHOLDS = (0.002, 0.01, 0.05, 0.2)
 FALSE_SHARE = 0.1
+#: From so many random strings on, sampling error stays within ``FALSE_SHARE`` (three standard deviations).
+ENOUGH = 1000
+#: About the share of words, names and paths whose chance is above the least threshold.
+WORDS_ABOVE = 0.01
 MASK = "[SECRET]"
 
 _NONE = "array<struct<start:int,end:int,part:string>>"
@@ -90,12 +98,13 @@ def _random_chance(part: Column, size: int, alphabet: str) -> Column:
 
 
 def randomness(part: Column) -> Column:
-    """The inferred alphabet with the length class of a string, and its chance under randomness."""
+    """The inferred alphabet with the length class of a string, its chance under randomness, and its hash."""
     result = None
     for name, (pattern, alphabet) in reversed(ALPHABETS.items()):
         plain = F.lower(part) if name == "hex" else F.translate(part, "-_", "+/")
         kind = F.concat(F.lit(f"{name}:"), F.floor(F.log2(F.length(part)) * 2).cast("string"))
-        value = F.struct(kind.alias("kind"), _random_chance(plain, len(alphabet), alphabet).alias("chance"))
+        chance = _random_chance(plain, len(alphabet), alphabet)
+        value = F.struct(kind.alias("kind"), chance.alias("chance"), F.xxhash64(part).alias("string"))
         result = value if result is None else F.when(part.rlike(pattern), value).otherwise(result)
     return result
 
@@ -131,22 +140,36 @@ def marks(text: Column) -> Column:
     return once(base, tested)
 
 
+def _acceptable(counts: dict[str, int], k: int) -> bool:
+    """Whether at most ``FALSE_SHARE`` of the strings above threshold ``k`` are likely not random."""
+    n, threshold = counts[f"n{k}"], THRESHOLDS[k]
+    surplus = n - 2 * counts["half"] * (1 - threshold)
+    if n >= ENOUGH:
+        return surplus <= FALSE_SHARE * n
+    return n > 0 and surplus <= FALSE_SHARE * n + 2 * sqrt(n) and WORDS_ABOVE * (counts["strings"] - n) <= FALSE_SHARE * n
+
+
 def accepted_thresholds(marked: DataFrame) -> dict[str, float]:
     """For each alphabet and length class, the least chance from which strings count as random.
 
-    ``marked`` has a column ``marks``. The counts cover all strings of all texts;
-    only one row per class reaches the driver. Classes without an acceptable
-    threshold are left out.
+    ``marked`` has a column ``marks``. The counts cover all strings of all texts, each
+    different one once, however often it was copied; only one row per class reaches the
+    driver. Classes with few strings are also judged together, as random strings of any
+    class have the same spread of chances. Classes without an acceptable threshold are
+    left out.
     """
-    tests = marked.select(F.explode("marks.tested.test").alias("t"))
+    tests = marked.select(F.explode("marks.tested.test").alias("t")).distinct()
     above = [F.count_if(F.col("t.chance") >= t).alias(f"n{k}") for k, t in enumerate(THRESHOLDS)]
-    rows = tests.groupBy("t.kind").agg(F.count_if(F.col("t.chance") >= 0.5).alias("half"), *above).collect()
+    counted = tests.groupBy("t.kind").agg(F.count("*").alias("strings"), F.count_if(F.col("t.chance") >= 0.5).alias("half"), *above)
+    classes = {row["kind"]: row.asDict() for row in counted.collect()}
+    few = [counts for counts in classes.values() if counts["n0"] < ENOUGH]
+    pool = {name: sum(counts[name] for counts in few) for name in counted.columns if name != "kind"}
     found = {}
-    for row in rows:
-        for k, threshold in reversed(list(enumerate(THRESHOLDS))):
-            n = row[f"n{k}"]
-            if n and n - 2 * row["half"] * (1 - threshold) <= FALSE_SHARE * n:
-                found[row["kind"]] = threshold
+    for kind, counts in classes.items():
+        for k, threshold in enumerate(THRESHOLDS):
+            if _acceptable(counts, k) or (counts["n0"] < ENOUGH and _acceptable(pool, k)):
+                found[kind] = threshold
+                break
     return found
 
 

@@ -81,6 +81,20 @@ def test_secrets(spark):
     assert masked[2] == "é [SECRET]' and secret=short" and masked[0] is None and len(masked) == len(texts)
 
 
+def test_thresholds_count_different_strings(spark):
+    def thresholds(tests):
+        schema = "marks struct<tested:array<struct<test:struct<kind:string,chance:double,string:long>>>>"
+        return secrets.accepted_thresholds(spark.createDataFrame([(([(test,) for test in tests],),)], schema))
+
+    spread = [("long", (i + 0.5) / 1000, i) for i in range(1000)]
+    assert thresholds(spread + [("long", 0.42, -1)] * 2000) == {"long": 0.002}
+    words = [("words", 0.0 if i % 50 else 0.6, i) for i in range(2000)]
+    assert thresholds(words[:500] + [words[50]] * 2000) == {}
+    assert thresholds([("lone", 0.3, 1)]) == {"lone": 0.002}
+    few = [(f"few{i % 20}", (i + 0.5) / 100, i) for i in range(100)] + [("few0", 0.0, -i) for i in range(1, 100)]
+    assert thresholds(few) == {f"few{i}": 0.002 for i in range(20)}
+
+
 def secrets_of(row):
     return [(s.kind, s.start, s.end) for s in row.spans]
 
