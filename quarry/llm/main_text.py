@@ -4,8 +4,10 @@ The page's markup is stripped into lines, one per block of text. Elements that
 declare themselves as something else (menus, forms, adverts, reader comments and so
 on) leave no lines, and larger containers are set apart by empty lines. The text
 lengths in a window that slides over the lines surge where a body of text begins and
-dive to nothing where it ends. The text between the surge and the dive with the most
-text is kept, with any other stretch that has at least a third as much.
+dive to nothing where it ends. The stretches between surge and dive that stand directly
+in one article or main element belong together, whatever parts them. Of these and of
+the stretches elsewhere, the one with the most text is kept, with any other that has at
+least a third as much.
 """
 
 from __future__ import annotations
@@ -58,12 +60,17 @@ def _is_other(tag: str, attributes: str, inside_article: bool) -> bool:
     return any(_OTHER.match(name) for found in _NAMES.findall(attributes) for name in "".join(found).split())
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """The page's lines with the length of their text outside links; empty lines part containers."""
-    lines: list[tuple[str, int]] = []
+def page_lines(page: str) -> list[tuple[str, int, int]]:
+    """The page's lines; empty lines part containers.
+
+    With each line come the length of its text outside links and the number of the
+    innermost article or main element around it, 0 for none.
+    """
+    lines: list[tuple[str, int, int]] = []
     text: list[str] = []
     linked, plain, at = 0, 0, 0
     opened: list[str] = []
+    articles, around = 0, [0]
     dropped = None
 
     def end_line(gap: int) -> None:
@@ -71,9 +78,9 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         line = " ".join(unescape("".join(text)).split())
         text.clear()
         if line:
-            lines.append((line, min(plain, len(line))))
+            lines.append((line, min(plain, len(line)), around[-1]))
         plain = 0
-        lines.extend([("", 0)] * gap)
+        lines.extend([("", 0, 0)] * gap)
 
     def add(part: str) -> None:
         nonlocal plain
@@ -96,6 +103,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             if tag in opened:
                 while opened.pop() != tag:
                     pass
+                del around[len(opened) + 1 :]
                 if dropped is not None and len(opened) <= dropped:
                     dropped = None
         else:
@@ -104,6 +112,8 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             elif dropped is None and _is_other(tag, token[4], "article" in opened or "main" in opened):
                 dropped = len(opened)
             opened.append(tag)
+            articles += tag in ("article", "main")
+            around.append(articles if tag in ("article", "main") else around[-1])
         if tag == "a":
             linked = not closing
         elif tag not in _INLINE:
@@ -118,13 +128,17 @@ def main_text(page: str | None) -> str:
     lines = page_lines(page or "")
     if not lines:
         return ""
-    lengths = np.array([length for _, length in lines])
-    blocks = np.convolve(np.array([len(line) for line, _ in lines]), np.ones(WINDOW))[WINDOW - 1 :] > 0
+    lengths = np.array([length for _, length, _ in lines])
+    blocks = np.convolve(np.array([len(line) for line, _, _ in lines]), np.ones(WINDOW))[WINDOW - 1 :] > 0
     surges = np.flatnonzero(blocks & ~np.concatenate(([False], blocks[:-1])))
     dives = np.flatnonzero(blocks & ~np.concatenate((blocks[1:], [False]))) + 1
-    masses = [int(lengths[a:b].sum()) for a, b in zip(surges, dives)]
-    most = max(masses, default=0)
-    kept = [lines[i][0] for a, b, mass in zip(surges, dives, masses) if mass and mass >= LEAST_SHARE * most for i in range(a, b)]
+    # A stretch ends with a line of text, which tells the article; outside of any, it stands for itself.
+    owners = [lines[b - 1][2] or -b for b in dives]
+    masses: dict[int, int] = {}
+    for a, b, owner in zip(surges, dives, owners):
+        masses[owner] = masses.get(owner, 0) + int(lengths[a:b].sum())
+    least = LEAST_SHARE * max(masses.values(), default=0)
+    kept = [lines[i][0] for a, b, owner in zip(surges, dives, owners) if masses[owner] and masses[owner] >= least for i in range(a, b)]
     return " ".join(line for line in kept if line)
 
 

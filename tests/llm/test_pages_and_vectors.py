@@ -17,6 +17,15 @@ def test_main_text():
     assert main_text.main_text("x" * 200_000) == "x" * 200_000
 
 
+def test_long_article_keeps_its_short_parts():
+    long = "long body of text " * 50
+    page = (
+        f"<body><p>Outside</p></div><article><header><h1><a href=/>Title</a></h1></header><p>{long}</p><aside>Aside</aside><p>After</p>"
+        "</div></div><div><div><p>Nested</p></div></div><section id=comments><article>I agree</article></section></article><p>Below</p></body>"
+    )
+    assert main_text.main_text(page) == f"Title {long}After Nested"
+
+
 def test_url_rules(spark):
     urls = [
         (0, None), (1, "no scheme"), (2, "http://A.Example.com/en/x?q"), (3, "https://www.example.com/en/"),
