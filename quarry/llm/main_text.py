@@ -25,10 +25,13 @@ from quarry.sources.tables import read_table
 WINDOW = 3
 LEAST_SHARE = 1 / 3
 
+_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
+#: Elements without text of the page go as a whole; one that closes itself is only its tag.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|head|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>"""
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>])"
+    rf"{_ATTRIBUTES}(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>"
     r"|<[!?/][^>]*+>",
     re.S | re.I,
 )

@@ -26,6 +26,12 @@ def test_long_article_keeps_its_short_parts():
     assert main_text.main_text(page) == f"Title {long}After Nested"
 
 
+def test_text_after_open_head_and_closed_svg():
+    page = "<html><head><meta charset=x><title>No</title><style>p {}</style><body><p>One<svg class='menu'/><p>Two<svg><text>No</text></svg> three"
+    assert main_text.main_text(page) == "One Two three"
+    assert main_text.main_text("<p>One</p><script src='a>b/'>no</script><p>Two<script>no") == "One Two"
+
+
 def test_url_rules(spark):
     urls = [
         (0, None), (1, "no scheme"), (2, "http://A.Example.com/en/x?q"), (3, "https://www.example.com/en/"),
