@@ -138,6 +138,11 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item, otherwise unchanged."""
-    found = benchmark_matches(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    """``docs`` without the documents that contain a benchmark item, otherwise unchanged.
+
+    Documents are known by a hash of their text, so a null or repeated ``doc_id`` does
+    not matter.
+    """
+    text = F.md5(F.col("text").cast("string").cast("binary"))
+    found = benchmark_matches(docs.select(text.alias("doc_id"), "text"), benchmark)
+    return docs.join(found.select(F.col("doc_id").alias("_found")).distinct(), text == F.col("_found"), "left_anti")

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from quarry.llm.components import connected_components
 from quarry.llm.lineage import saved
 from quarry.llm.words import mix, shingle_hashes, text_slices, word_hashes
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, run_dir
 
 BANDS = 32
 BAND_REGISTERS = 4
@@ -341,6 +341,17 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document left of each component, its columns unchanged."""
-    dropped = near_duplicate_components(docs).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id").cast("long") == F.col("_dropped"), "left_anti")
+    """``docs`` with one document left of each component, its columns unchanged.
+
+    The smallest ``doc_id`` stays. Rows are stored with a number each and compared by
+    it, so those without a ``doc_id`` or with a repeated one are like any other.
+    """
+    path = run_dir(docs.sparkSession, "near_duplicates")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    found = near_duplicate_components(rows.select(F.col("_row").alias("doc_id"), "text"))
+    found = saved(found.select(F.col("doc_id").alias("_row"), "component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    stay = found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    dropped = found.select("_row").join(stay, "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)

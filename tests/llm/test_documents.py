@@ -47,6 +47,18 @@ def test_near_duplicates_match_all_pairs(spark):
     }
 
 
+def test_rows_without_own_id_are_checked(spark):
+    copy, other, item = prose(60), prose(60), prose(40)
+    rows = [(None, copy), (None, copy), (9, copy), (5, other), (5, other), (5, prose(60)), (None, item), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.without_near_duplicates(docs)
+    found = sorted(map(tuple, kept.collect()), key=str)
+    assert kept.columns == docs.columns and found == sorted([rows[2], rows[3], *rows[5:]], key=str)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = decontamination.without_benchmark(docs, benchmark).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(rows[:6] + rows[7:], key=str)
+
+
 def test_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(70)] + [(100, 200), (5, 5)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
