@@ -8,19 +8,22 @@ word frequencies, which come from all page titles).
 The classifier starts from a list of words for unwanted topics: hosts that have one
 are its examples of blocked hosts and all others of allowed ones. It so learns which
 other words go with unwanted hosts. Every host counts once, however many pages it has.
+
+Word counts and log-odds stay in tables, and hosts and paths are joined to them, so
+every word counts, however rare it is and however many there are.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 from math import log
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.lineage import saved
 from quarry.sources.tables import read_table
 
 #: (host, path, verdict); a rule covers its host, all subdomains, and all paths that start with its own.
@@ -35,8 +38,6 @@ UNWANTED = frozenset(
     "adult ads bet bets betting casino escort gambling hentai jackpot lottery malware nude payday phishing pills poker porn "
     "roulette sex slots spam track tracker viagra warez xxx".split()
 )
-#: The most words kept for splitting and for scoring, the commonest first.
-MODEL_WORDS = 200_000
 #: What an unwanted word counts for when host names are split.
 UNWANTED_COUNT = 1000
 #: The least log-odds of an unwanted word, which decide unless most other words speak against it.
@@ -92,68 +93,69 @@ class Splitter:
             end = last[end]
         return words[::-1]
 
-    def url_words(self, host: str, path: str) -> list[str]:
-        """The words of a host, without its last part, and of a path."""
-        names = host.rpartition(".")[0]
-        return [w for part in _PARTS.findall(names) for w in self.split(part)] + _PARTS.findall(path.lower())
+    def host_words(self, host: str) -> list[str]:
+        """The words of a host, without its last part."""
+        return [w for part in _PARTS.findall(host.rpartition(".")[0]) for w in self.split(part)]
 
 
-def learn_splitter(pages: DataFrame) -> Splitter:
-    """Word frequencies from the titles of all ``pages`` (column ``html``)."""
+def title_words(pages: DataFrame) -> DataFrame:
+    """``word`` and its count ``n`` in the titles of all ``pages`` (column ``html``)."""
     title = F.lower(F.regexp_extract(F.col("html").cast("string"), r"(?is)<title[^>]*>([^<]*)", 1))
     words = pages.select(F.explode(F.regexp_extract_all(title, F.lit("[a-z]{2,}"), F.lit(0))).alias("word"))
-    rows = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MODEL_WORDS).collect()
-    counts = {row["word"]: row["count"] for row in rows} | dict.fromkeys(UNWANTED, UNWANTED_COUNT)
-    return Splitter(counts, sum(counts.values()))
-
-
-@dataclass(frozen=True)
-class UrlClassifier:
-    """Log-odds of each word, and of hosts as a whole, for blocked against allowed hosts."""
+    counts = words.where(~F.col("word").isin(*UNWANTED)).groupBy("word").agg(F.count("*").alias("n"))
+    unwanted = F.explode(F.array(*map(F.lit, sorted(UNWANTED)))).alias("word")
+    return counts.union(pages.sparkSession.range(1).select(unwanted, F.lit(UNWANTED_COUNT).cast("long")))
 
-    splitter: Splitter
-    odds: dict[str, float]
-    prior: float
-    unseen: float
 
-    def score(self, host: str, path: str) -> float:
-        """Log-odds that a URL is unwanted."""
-        return self.prior + sum(self.odds.get(w, self.unseen) for w in self.splitter.url_words(host, path))
+def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``host`` and its ``words`` for each row of ``hosts``, by the word ``counts``.
 
+    Each host gets the counts of all words that can be cut from it.
+    """
+    total = counts.agg(F.sum("n")).first()[0]
+    parts = F.regexp_extract_all(F.regexp_extract("host", r"(?s)^(.*)\.", 1), F.lit("[a-z]+"), F.lit(0))
+    starts = hosts.select("host", F.explode(parts).alias("part")).select(
+        "host", "part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("start")
+    )
+    longest = F.least(F.lit(LONGEST_WORD), F.length("part") - F.col("start") + 1)
+    sizes = starts.select("host", "part", "start", F.explode(F.sequence(F.lit(1), longest)).alias("size"))
+    cuts = sizes.select("host", F.substr("part", "start", "size").alias("word")).distinct()
+    known = cuts.join(counts, "word").groupBy("host").agg(F.collect_list(F.struct("word", "n")).alias("known"))
 
-def learn_classifier(urls: DataFrame, splitter: Splitter) -> UrlClassifier:
-    """Learn from all ``urls`` (columns ``host``, ``path``)."""
-
-    @F.arrow_udf("struct<unwanted:boolean,words:array<string>>")
-    def read(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        words = lru_cache(100_000)(splitter.url_words)
-        rows = []
-        for host, path in zip(hosts.to_pylist(), paths.to_pylist()):
-            own = words(host, "")
-            rows.append({"unwanted": not UNWANTED.isdisjoint(own), "words": own + words("", path)})
-        return pa.array(rows, pa.struct([("unwanted", pa.bool_()), ("words", pa.list_(pa.string()))]))
-
-    read_urls = urls.select("host", read("host", "path").alias("r")).select("host", "r.unwanted", F.explode_outer("r.words").alias("word"))
-    once = read_urls.distinct()
-    counts = once.groupBy("word").agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good"))
-    rows = counts.where("word is not null").orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(MODEL_WORDS).collect()
-    hosts = once.select("host", "unwanted").distinct().agg(F.count_if("unwanted"), F.count_if(~F.col("unwanted"))).first()
-    seen = {row["word"]: (row["bad"], row["good"]) for row in rows}
-    all_bad, all_good = (sum(x[k] for x in seen.values()) + len(seen) for k in (0, 1))
-    odds = {word: log((bad + 1) / all_bad) - log((good + 1) / all_good) for word, (bad, good) in seen.items()}
-    odds |= {word: max(odds.get(word, 0.0), UNWANTED_ODDS) for word in UNWANTED}
-    return UrlClassifier(splitter, odds, log((hosts[0] + 1) / (hosts[1] + 1)), 0.0)
+    @F.arrow_udf("array<string>")
+    def split(names: pa.Array, known: pa.Array) -> pa.Array:
+        rows = zip(names.to_pylist(), known.to_pylist())
+        words = [Splitter({k["word"]: k["n"] for k in own or ()}, total).host_words(host) for host, own in rows]
+        return pa.array(words, pa.list_(pa.string()))
 
+    return hosts.join(known, "host", "left").select("host", split("host", "known").alias("words"))
 
-def unwanted_odds(classifier: UrlClassifier, host: Column, path: Column) -> Column:
-    """The classifier's log-odds for each URL."""
 
-    @F.arrow_udf("double")
-    def score(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        judge = lru_cache(100_000)(classifier.score)
-        return pa.array([judge(h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.float64())
+def unwanted_odds(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """``urls`` with ``odds``, the log-odds that each is unwanted, learnt from all of them.
 
-    return score(host, path)
+    ``urls`` has columns ``host`` and ``path``, ``counts`` the words for splitting hosts.
+    """
+    hosts = saved(split_hosts(urls.select("host").distinct(), counts))
+    hosts = hosts.withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, sorted(UNWANTED)))))
+    own = hosts.select("host", F.explode("words").alias("word"))
+    path_words = F.explode(F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))).alias("word")
+
+    once = own.union(urls.select("host", path_words)).distinct().join(hosts.select("host", "unwanted"), "host")
+    seen = saved(once.groupBy("word").agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good")))
+    all_bad, all_good = seen.agg(F.sum(F.col("bad") + 1), F.sum(F.col("good") + 1)).first()
+    bad_hosts, good_hosts = hosts.agg(F.count_if("unwanted"), F.count_if(~F.col("unwanted"))).first()
+    odds = F.log((F.col("bad") + 1) / F.lit(all_bad)) - F.log((F.col("good") + 1) / F.lit(all_good))
+    least = F.when(F.col("word").isin(*UNWANTED), F.greatest(odds, F.lit(UNWANTED_ODDS))).otherwise(odds)
+    seen = seen.select("word", least.alias("odds"))
+
+    by_host = own.join(seen, "word").groupBy("host").agg(F.sum("odds").alias("host_odds"))
+    paths = urls.select("path").distinct().select("path", path_words)
+    by_path = paths.join(seen, "word").groupBy("path").agg(F.sum("odds").alias("path_odds"))
+    prior = F.lit(log((bad_hosts + 1) / (good_hosts + 1)))
+    total = prior + F.coalesce("host_odds", F.lit(0.0)) + F.coalesce("path_odds", F.lit(0.0))
+    judged = urls.join(by_host, "host", "left").join(by_path, "path", "left")
+    return judged.select(*(F.col(name) for name in urls.columns), total.alias("odds"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -163,10 +165,8 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     allowed unless most hosts are unwanted.
     """
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    classifier = learn_classifier(urls, learn_splitter(pages))
-    judged = urls.withColumn("_fit", matching_rule(F.col("host"), F.col("path"), rules))
-    odds = unwanted_odds(classifier, F.col("host"), F.col("path"))
-    judged = judged.withColumn("_own", F.when(odds > 0, "block").otherwise("allow"))
+    judged = unwanted_odds(urls, saved(title_words(pages))).withColumn("_fit", matching_rule(F.col("host"), F.col("path"), rules))
+    judged = judged.withColumn("_own", F.when(F.col("odds") > 0, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "_fit.rule", F.coalesce("_fit.verdict", "_own").alias("verdict"))
 
 

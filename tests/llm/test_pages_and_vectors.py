@@ -1,5 +1,8 @@
 """Pages, URLs, conversations and vectors over small tables with odd rows. All inputs are made up."""
 
+import itertools
+import string
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -45,6 +48,13 @@ def test_url_rules(spark):
     assert found[5][3] == "block" and found[6][3] == "allow" and found[7] == ("b.com", "", None, "allow")
 
 
+def test_rare_words_count_in_large_vocabularies(spark):
+    common = ["q" + "".join(x) for x in itertools.islice(itertools.product(string.ascii_lowercase, repeat=4), 200_000)]
+    rows = [(1, "http://alphabet.org/", f"<title>alphabet {' '.join(common * 2)}</title>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert url_filter.judge_urls(pages).first().verdict == "allow"
+
+
 def test_snapshots_collapse(spark):
     turns = [("user", "hi"), ("assistant", None), (None, "more")]
     rows = [(c, t, *turns[t], 0) for c, n in ((1, 1), (2, 2), (3, 3), (4, 3)) for t in range(n)] + [(5, 0, "user", "bye", 0), (5, 0, "user", "bye", 0)]
