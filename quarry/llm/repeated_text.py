@@ -9,8 +9,8 @@ never holds all suffixes of the corpus in one order:
 2. Pieces with the same text are repeated as a whole. Only an anchor with different
    pieces needs a closer look, and each different piece is looked at once.
 3. There, the Burrows-Wheeler transform of each piece is merged with the others by refining
-   their interleave: following the eight symbols before each row turns an order by the
-   first n symbols into one by the first n + 8. Rows that share their prefix stay in one block,
+   their interleave: following the symbols before each row turns an order by the first n
+   symbols into one by more of them. Rows that share their prefix stay in one block,
    and rows alone in their block are dropped. The blocks left after ``LENGTH`` symbols are the
    repeated intervals.
 
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.lineage import saved
+from quarry.llm.lineage import written
 from quarry.llm.words import mix, text_slices
 from quarry.sources.tables import read_table
 
@@ -141,6 +141,16 @@ def _stable_order(values: np.ndarray) -> np.ndarray:
     return order
 
 
+def _refined(rows: np.ndarray, block: np.ndarray, symbol: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The interleave ``rows`` and its blocks with one more symbol before each row taken into account."""
+    before = symbol[rows]
+    order = _stable_order(before)
+    before, block = before[order], block[order]
+    new = np.zeros(len(rows), dtype=bool)
+    new[1:] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
+    return step[rows[order]], np.cumsum(new, dtype=np.uint32)
+
+
 def repeated_windows(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
     """Whether each byte of the joined ``texts`` starts a string of ``length`` bytes that also starts elsewhere in them.
 
@@ -152,29 +162,32 @@ def repeated_windows(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
     for text in texts:
         piece = np.frombuffer(text, dtype=np.uint8)
         order, rank = transform(piece)
-        # The symbols before each row, as one number; following them leads to the row that starts with them.
-        before = np.zeros(len(piece), dtype=np.uint64)
-        for k in range(stride, 0, -1):
-            before = before << np.uint64(8) | piece[order - k]
-        symbols.append(before)
+        # The symbols before each row; following them leads to the row that starts with them.
+        symbols.append(np.lib.stride_tricks.sliding_window_view(np.concatenate((piece[-stride:], piece)), stride)[order])
         steps.append(rank[order - stride] + at)
         places.append(order + at)
         ahead.append(len(piece) - order >= length)
         at += len(piece)
     step, place = np.concatenate(steps), np.concatenate(places)
-    symbol = np.unique(np.concatenate(symbols), return_inverse=True)[1].astype(np.uint32)
-    rows, block = np.arange(at), np.zeros(at, dtype=np.int32)
-    for _ in range(length // stride):
-        before = symbol[rows]
-        order = _stable_order(before)
-        before, block, rows = before[order], block[order], step[rows[order]]
-        new = np.ones(len(rows) + 1, dtype=bool)
-        new[1:-1] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
-        block = np.cumsum(new[:-1], dtype=np.int32)
-        alone = new[:-1] & new[1:]
-        if 4 * np.count_nonzero(alone) > len(rows):
-            shared = np.flatnonzero(~alone)
-            rows, block = rows[shared], block[shared]
+    numbers = np.zeros((at, 8), dtype=np.uint8)
+    numbers[:, :stride] = np.concatenate(symbols)
+    symbol = np.unique(numbers.view(np.uint64).ravel(), return_inverse=True)[1].astype(np.uint32)
+    rows, block = np.arange(at), np.zeros(at, dtype=np.uint32)
+    rounds = length // stride
+    first = max(n for n in range(1, math.isqrt(rounds) + 1) if rounds % n == 0)
+    for _ in range(first):
+        rows, block = _refined(rows, block, symbol, step)
+    # From here on a block, which stands for all symbols read so far, serves as one symbol.
+    name = np.empty(at, dtype=np.uint32)
+    name[rows] = block
+    leap = np.arange(at)
+    for _ in range(first):
+        leap = step[leap]
+    symbol = name[leap]
+    for _ in range(rounds // first - 1):
+        new = np.diff(block, prepend=np.uint32(at), append=np.uint32(at)) != 0
+        shared = np.flatnonzero(~(new[:-1] & new[1:]))
+        rows, block = _refined(rows[shared], block[shared], symbol, leap)
     whole = np.concatenate(ahead)[rows]
     rows, block = rows[whole], block[whole]
     again = np.zeros(at, dtype=bool)
@@ -255,13 +268,13 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, merged_pieces: int
     ``docs`` has ``doc_id``, ``digest`` (a hash of the text) and ``text``. Together they cover
     every string of ``length`` bytes that also starts anywhere else.
     """
-    found = saved(pieces(docs, length))
+    found = written(pieces(docs, length))
     place = F.struct("doc_id", "digest", "start", "size")
-    different = saved(found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("one")))
+    different = written(found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("one")))
     crowds = different.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
     contested = different.join(crowds, "anchor").select("anchor", "content", "copies", "variants", "one.*")
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.digest") == F.col("c.digest"))
-    texts = saved(
+    texts = written(
         docs.alias("d")
         .join(contested.alias("c"), same)
         .select("c.*", F.expr("substring(cast(text AS binary), cast(start + 1 AS int), cast(size AS int))").alias("piece"))
