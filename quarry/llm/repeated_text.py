@@ -297,7 +297,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, merged_pieces: int =
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.select("doc_id", F.xxhash64("text").alias("digest"), "text")
-    spans = repeated_stretches(texts, length, merged_pieces).groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    stretches = repeated_stretches(texts, length, merged_pieces).groupBy("doc_id", "digest")
+    spans = written(stretches.agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     same = F.col("t.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("t.digest") == F.col("s.digest"))
     marked = texts.alias("t").join(spans.alias("s"), same, "left").select("t.doc_id", F.col("text").cast("binary").alias("text"), "spans")
 
