@@ -26,12 +26,21 @@ from quarry.sources.tables import read_table
 #: Texts above this many characters are encoded in parts of this size.
 PART_CHARS = 1 << 16
 WINDOW = 16
+#: Rows whose results a worker holds at a time.
+ROWS = 256
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How texts are split into pieces before merging, and the one special token of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 @lru_cache(maxsize=4)
 def encoder(ranks_path: str) -> tiktoken.Encoding:
     """The encoder of a file of base64 tokens and their ranks."""
@@ -91,14 +100,14 @@ def encode_documents(docs: DataFrame, ranks_path: str, part_chars: int = PART_CH
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(ranks_path)
-        for batch in batches:
+        for batch in _few(batches):
             ids = [encode_text(codec, text.as_py()).tobytes() for text in batch.column("text")]
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), pa.array(ids, pa.binary())], [*kept, "ids"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(ranks_path)
-        for batch in batches:
+        for batch in _few(batches):
             ids = [join_tree(codec, [np.frombuffer(p["ids"], "<u4") for p in row]).tobytes() for row in batch.column("parts").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -125,7 +134,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoder(ranks_path)
-        for batch in batches:
+        for batch in _few(batches):
             texts = [codec.decode(np.frombuffer(ids.as_py(), "<u4").tolist()) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 

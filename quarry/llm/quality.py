@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from quarry.llm.labels import held_out
-from quarry.llm.lineage import saved
+from quarry.llm.lineage import saved, written
 from quarry.llm.words import text_slices, word_hashes, word_spans
 from quarry.sources.tables import read_table
 
@@ -152,6 +152,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts are scored like any other text.
     """
-    stats = text_statistics(F.col("text").cast("string"))
-    model = learn_quality(docs.select("doc_id", stats.alias("stats")), labels)
-    return docs.where(quality_score(model, stats) >= THRESHOLD)
+    name = max(docs.columns, key=len) + "_stats"
+    known = written(docs.withColumn(name, text_statistics(F.col("text").cast("string"))))
+    model = learn_quality(known.select("doc_id", F.col(name).alias("stats")), labels)
+    return known.where(quality_score(model, F.col(name)) >= THRESHOLD).drop(name)

@@ -2,7 +2,7 @@
 
 A word is a maximal run of characters other than space, tab, newline, vertical
 tab, form feed and carriage return, with A-Z lower-cased. The functions work on
-the bytes of a whole Arrow column, a few megabytes at a time, so no Python code
+the bytes of a whole Arrow column, a few hundred kilobytes at a time, so no Python code
 runs per word.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 SHINGLE_WORDS = 5
 
 _SPACE = np.zeros(256, dtype=bool)
