@@ -104,6 +104,27 @@ def bm25_from_postings(stats: TermStatistics, id_col: str, terms: list[str], *,
     return scored.select(id_col, "_score")
 
 
+def best_of_queries(queries: DataFrame, query: str, words: str, stats: TermStatistics, id_col: str) -> DataFrame:
+    """For many queries at once, how many documents match any word, and the best one.
+
+    ``queries`` has one row per query and its array of ``words``. Queries meet postings in a
+    join on the word, so thousands of queries read the postings once. Columns: ``query``,
+    ``matches``, ``best_id`` and ``best_score`` (BM25; ties to the smallest id). Queries
+    without a match have no row.
+    """
+    asked = queries.select(query, F.explode(words).alias("term")).groupBy(query, "term").agg(F.count("*").alias("_times"))
+    totals = stats.totals_scalar()
+    n_docs, avg_length = totals.getField("n_docs"), totals.getField("avg_length")
+    idf = F.log(F.lit(1.0) + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("doc_length") / avg_length)
+    weighted = asked.join(stats.doc_freq, "term").select(query, "term", (F.col("_times") * idf * 2.2).alias("_weight"))
+    hits = weighted.join(stats.postings, "term").groupBy(query, id_col).agg(F.sum(F.col("_weight") * F.col("tf") / (F.col("tf") + norm)).alias("_score"))
+    # Scores of equal documents may differ in their last digits, depending on the order of adding up.
+    best = F.min(F.struct((-F.round("_score", 12)).alias("s"), F.col(id_col).alias("id"), F.col("_score").alias("score")))
+    found = hits.groupBy(query).agg(F.count("*").alias("matches"), best.alias("_best"))
+    return found.select(query, "matches", F.col("_best.id").alias("best_id"), F.col("_best.score").alias("best_score"))
+
+
 def term_statistics_tables(df: DataFrame, id_col: str, text: str) -> TermStatistics:
     """Build the term statistics of ``text``, documents keyed by ``id_col``.
 
