@@ -17,7 +17,8 @@ from quarry.functions import text as T
 from quarry.operators import facets, filters, ranking
 from quarry.operators.fuzzy import fuzzy_all_words
 from quarry.operators.postings import bm25_from_postings, read_term_statistics, term_statistics_tables
-from quarry.sources.tables import read_table, run_dir
+from quarry.sources.segments import Segments, table_version
+from quarry.sources.tables import read_table, run_dir, work_dir
 
 
 def _shows(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -269,14 +270,18 @@ def description_ranked_from_term_tables(
 ) -> DataFrame:
     """The best shows for a description query, served from stored term tables.
 
-    Builds the description term tables once (or reuses those in ``term_dir``)
-    and ranks from postings of the query words only, without rescanning the
-    text; the result equals :func:`description_ranked`.
+    Ranks from postings of the query words only, without rescanning the text; the
+    result equals :func:`description_ranked`. The term tables are those in
+    ``term_dir``, or else the ones that an earlier call stored for the same version of
+    the show catalogue. Only the first call for a version builds them.
     """
     if term_dir is None:
-        term_dir = run_dir(spark, "term_statistics")
-        shows = _shows(spark, tables_dir, "show_id", "description")
-        term_statistics_tables(shows, "show_id", "description").write(term_dir)
+        version = table_version(spark, tables_dir, "show_catalogue")
+        stored = Segments(spark, f"{work_dir(spark)}/quarry/description_terms/{version}", last="totals")
+        if not stored.folders():
+            shows = _shows(spark, tables_dir, "show_id", "description")
+            term_statistics_tables(shows, "show_id", "description").write(stored.new_folder())
+        term_dir = stored.folders()[0]
     hits = bm25_from_postings(read_term_statistics(spark, term_dir), "show_id", T.query_words(query))
     total = hits.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
     top = ranking.top_hits(hits, size, tie="show_id", total=total)
