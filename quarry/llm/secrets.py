@@ -13,6 +13,9 @@ strings that these do not account for are at most a tenth of those above it. Whe
 strings are known, sampling error is allowed for, and the number of word-like strings
 tells how many of them may have got above the threshold.
 
+Texts are searched in pieces, cut where no secret can be, so the work on a text grows
+with its length and not with the square of the secrets in it.
+
 Everything is a Spark column expression; no Python runs on the executors. Positions
 count code points from 0, ends are exclusive.
 """
@@ -25,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.expressions import once
-from quarry.llm.lineage import saved
+from quarry.llm.lineage import saved, written
 from quarry.sources.tables import read_table
 
 #: Pattern, group whose length counts, and least length, in the order in which kinds are listed.
@@ -35,6 +38,8 @@ FORMS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+#: At least 4096 characters, up to one that is in no form or a space that no assignment can span.
+PIECE = r"""(?s).{4096,}?(?:[^A-Za-z0-9+/_.=:"' -]|(?<![ :=]) (?![ :=])|\z)|.+"""
 ALPHABETS = {
     "hex": (r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
     "base32": (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
@@ -119,15 +124,19 @@ def _form_spans(text: Column, order: int, kind: str) -> Column:
     return F.transform(kept, lambda m: _span(m, order, kind))
 
 
-def marks(text: Column) -> Column:
-    """The spans of every form, and the tested strings outside them."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    forms = [_form_spans(text, order, kind) for order, kind in enumerate(FORMS)]
+def pieces(text: Column) -> Column:
+    """The text in order as pieces that no match of any pattern crosses; none for null and empty texts."""
+    return F.regexp_extract_all(F.coalesce(text.cast("string"), F.lit("")), F.lit(PIECE), F.lit(0))
+
+
+def piece_marks(piece: Column) -> Column:
+    """The spans of every form in a piece of text, and the tested strings outside them."""
+    forms = [_form_spans(piece, order, kind) for order, kind in enumerate(FORMS)]
     base = F.array_sort(F.concat(*forms))
 
     def tested(base: Column) -> Column:
         free = F.filter(
-            matches(text, CANDIDATE),
+            matches(piece, CANDIDATE),
             lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])),
         )
         return F.struct(
@@ -140,6 +149,26 @@ def marks(text: Column) -> Column:
     return once(base, tested)
 
 
+def marks(text: Column) -> Column:
+    """The marks of all pieces of a text, at their places in the whole text."""
+
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))
+
+    def placed(parts: Column) -> Column:
+        starts = F.aggregate(parts, F.array(F.lit(0)), lambda at, part: F.concat(at, F.array(F.element_at(at, -1) + F.length(part))))
+        found = F.zip_with(
+            parts,
+            F.slice(starts, F.lit(1), F.size(parts)),
+            lambda part, at: once(
+                piece_marks(part), lambda m: F.struct(moved(m["base"], at).alias("base"), moved(m["tested"], at).alias("tested"))
+            ),
+        )
+        return once(found, lambda m: F.struct(F.flatten(m["base"]).alias("base"), F.flatten(m["tested"]).alias("tested")))
+
+    return once(pieces(text), placed)
+
+
 def _acceptable(counts: dict[str, int], k: int) -> bool:
     """Whether at most ``FALSE_SHARE`` of the strings above threshold ``k`` are likely not random."""
     n, threshold = counts[f"n{k}"], THRESHOLDS[k]
@@ -225,6 +254,9 @@ def masked(text: Column, spans: Column) -> Column:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with all secrets masked in ``text``; every row and other column stays."""
-    found = marks(F.col("text"))
-    thresholds = accepted_thresholds(docs.select(found.alias("marks")))
-    return docs.withColumn("text", once(all_spans(found, thresholds), lambda spans: masked(F.col("text"), spans)))
+    name = max(docs.columns, key=len) + "_marks"
+    marked = written(docs.withColumn(name, F.transform(pieces(F.col("text")), piece_marks)))
+    thresholds = accepted_thresholds(marked.select(F.explode(name).alias("marks")))
+    cleaned = F.zip_with(pieces(F.col("text")), F.col(name), lambda part, m: once(all_spans(m, thresholds), lambda spans: masked(part, spans)))
+    some = F.exists(name, lambda m: F.size(all_spans(m, thresholds)) > 0)
+    return marked.withColumn("text", F.when(some, F.array_join(cleaned, "")).otherwise(F.col("text"))).drop(name)
