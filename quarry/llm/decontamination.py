@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.expressions import once
+from quarry.llm.lineage import written
+from quarry.llm.named_rows import named_rows
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.75
-#: At similarity 0.75 about 11 of 64 bits differ; more than 24 do about once in 100,000 pairs.
-RADIUS, BLOCKS, BLOCK_BITS = 24, 8, 8
-#: Item shingles are broadcast up to this many rows (24 bytes each), and joined by a shuffle beyond.
-BROADCAST_ROWS = 1_000_000
+#: At similarity 0.75 about 11 of 64 bits differ, with a standard deviation of 3, so 32 leaves no match out.
+RADIUS, BLOCKS, BLOCK_BITS = 32, 8, 8
 
 _SPACES = " \t\n\x0b\f\r"
 
@@ -89,7 +89,7 @@ def within_radius(a: Column, b: Column) -> Column:
     return once(a.bitwiseXOR(b), near)
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it contains: ``doc_id``, ``item_id``,
     ``similarity`` of the best window and ``first_word``, where that window starts.
 
@@ -102,19 +102,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int
     keys = items.select(
         "item_id", "item_words", "item", F.explode(F.sequence(F.lit(0), last_start(F.col("item_words")))).alias("at")
     ).select("item_id", "item_words", "at", shingle(F.col("item"), F.col("at")).alias("key"))
-    if len(keys.select("key").limit(broadcast_rows + 1).groupBy().count().where(f"count <= {broadcast_rows}").take(1)):
-        keys = F.broadcast(keys)
-
-    text = docs.select("doc_id", words(F.col("text")).alias("words")).where("words[0] <> ''")
-    n = F.size("words")
-    shared = (
-        text.select("doc_id", "words", F.explode(F.sequence(F.lit(0), last_start(n))).alias("place"))
-        .withColumn("key", shingle(F.col("words"), F.col("place")))
-        .join(keys, "key")
-    )
-    first = F.greatest(F.least(F.col("place") - F.col("at"), n - F.col("item_words")), F.lit(0))
+
+    # A text is known by its hash until its windows are cut. Should two texts share one, the wrong windows fail the comparison.
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("text_id", F.xxhash64("text"))
+    split = texts.select("text_id", words(F.col("text")).alias("words")).where("words[0] <> ''")
+    places = split.select("text_id", "words", F.size("words").alias("n"), F.explode(F.sequence(F.lit(0), last_start(F.size("words")))).alias("place"))
+    places = places.select("text_id", "n", "place", shingle(F.col("words"), F.col("place")).alias("key"))
+    first = F.greatest(F.least(F.col("place") - F.col("at"), F.col("n") - F.col("item_words")), F.lit(0))
+    starts = written(places.join(written(keys), "key").select("text_id", "item_id", "item_words", first.alias("first_word")).distinct())
+    found = named_rows(texts, "text_id", starts.select("text_id")).select("doc_id", "text_id", words(F.col("text")).alias("words"))
     windows = (
-        shared.select("doc_id", "item_id", "item_words", "words", first.alias("first_word"))
+        found.join(starts, "text_id")
         .select("doc_id", "item_id", "first_word", F.slice("words", F.col("first_word") + 1, F.col("item_words")).alias("window"))
         .distinct()
     )
@@ -145,4 +143,5 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     text = F.md5(F.col("text").cast("string").cast("binary"))
     found = benchmark_matches(docs.select(text.alias("doc_id"), "text"), benchmark)
-    return docs.join(found.select(F.col("doc_id").alias("_found")).distinct(), text == F.col("_found"), "left_anti")
+    found = written(found.select(F.col("doc_id").alias("_found")).distinct())
+    return docs.join(found, text == F.col("_found"), "left_anti")

@@ -16,7 +16,9 @@ and the registers of a union are the maxima of both. The search runs in steps:
    largest one are compared with the member that was most alike to all it met, as
    the original of a group of edited copies is.
 4. Members that are still outside are compared with all others that share one of
-   their rarest shingles, so no link is lost.
+   their rarest shingles, so no link within a bucket is lost. Sets without a common
+   band are linked only through others; five in a million pairs at a similarity of
+   exactly 0.75 have none, and fewer above it.
 5. A comparison in steps 2 and 3 first estimates the similarity from all registers by maximum
    likelihood and drops pairs that are clearly too far apart; the rest is decided
    on the full sets of both texts.
@@ -33,6 +35,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.lineage import saved
+from quarry.llm.named_rows import named_rows
 from quarry.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from quarry.sources.tables import read_table, run_dir
 
@@ -46,8 +49,6 @@ LIKELIHOOD_DROP = 12.0
 LEAST_PERCENT = 75
 #: The most documents of either side that are compared in one group.
 BLOCK_ROWS = 1000
-#: The most document ids (8 bytes each) that are broadcast.
-BROADCAST_IDS = 1_000_000
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _GRID = np.linspace(0.0, 1.0, 101)
@@ -166,15 +167,8 @@ def _likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
-    """``id`` and ``text`` of the documents that ``ids`` names.
-
-    Up to ``BROADCAST_IDS`` ids go to the documents, so that no other text is
-    shuffled; more than that are joined by a shuffle.
-    """
-    ids = saved(ids.distinct())
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(ids, "id", "left_semi")
+    """``id`` and ``text`` of the documents that ``ids`` names."""
+    return named_rows(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")), "id", ids)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
