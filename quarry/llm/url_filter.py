@@ -5,9 +5,11 @@ by a multinomial naive Bayes classifier over the words of host and path. Host na
 run words together, so each part is split into the most likely words (Viterbi over
 word frequencies, which come from all page titles).
 
-The classifier starts from a list of words for unwanted topics: hosts that have one
-are its examples of blocked hosts and all others of allowed ones. It so learns which
-other words go with unwanted hosts. Every host counts once, however many pages it has.
+The classifier starts from a list of words for unwanted topics. A host is an example
+of a blocked one if such a word stands in it alone, or runs together only with words
+known from the titles; all others are examples of allowed ones. What each word counts
+for, listed or not, is learnt from these examples. Every host counts once, however many
+pages it has.
 
 Word counts and log-odds stay in tables, and hosts and paths are joined to them, so
 every word counts, however rare it is and however many there are.
@@ -36,13 +38,16 @@ RULES = (
 )
 UNWANTED = frozenset(
     "adult ads bet bets betting casino escort gambling hentai jackpot lottery malware nude payday phishing pills poker porn "
-    "roulette sex slots spam track tracker viagra warez xxx".split()
+    "roulette sex slots spam viagra warez xxx".split()
 )
-#: What an unwanted word counts for when host names are split.
-UNWANTED_COUNT = 1000
-#: The least log-odds of an unwanted word, which decide unless most other words speak against it.
-UNWANTED_ODDS = 6.0
-LONGEST_WORD = 24
+#: Shorter words, such as endings, do not show that an unwanted word beside them was meant.
+LEAST_LETTERS = 3
+#: No part of a host name may be longer.
+LONGEST_WORD = 63
+#: What each letter of an unknown word costs, in natural logs of probability.
+LETTER_COST = 2.5
+#: What every word counts for in both classes before any host is seen.
+PRIOR_COUNT = 0.1
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = re.compile(r"[a-z]+")
@@ -75,16 +80,19 @@ class Splitter:
     counts: dict[str, int]
     total: int
 
-    def cost(self, word: str) -> float:
-        """Minus the log of a word's probability; unknown words get less likely with each letter."""
-        count = self.counts.get(word)
-        return log(self.total / count) if count else log(self.total) + 2.5 * len(word)
-
     def split(self, text: str) -> list[str]:
-        """The most likely words of ``text``, which has letters only."""
+        """The most likely words of ``text``, which has letters only.
+
+        A word has its share of all words as probability. An unknown one is as likely as
+        a word seen once, and less with each letter.
+        """
         best, last = [0.0], [0]
+        unknown = (float("inf"), 0)
         for end in range(1, len(text) + 1):
-            cost, start = min((best[k] + self.cost(text[k:end]), k) for k in range(max(0, end - LONGEST_WORD), end))
+            cost, start = min(unknown, (best[-1] + log(self.total), end - 1))
+            unknown = (cost + LETTER_COST, start)
+            starts = (k for k in range(max(0, end - LONGEST_WORD), end) if text[k:end] in self.counts)
+            cost, start = min([unknown, *((best[k] + log(self.total / self.counts[text[k:end]]), k) for k in starts)])
             best.append(cost)
             last.append(start)
         words, end = [], len(text)
@@ -93,22 +101,26 @@ class Splitter:
             end = last[end]
         return words[::-1]
 
-    def host_words(self, host: str) -> list[str]:
-        """The words of a host, without its last part."""
-        return [w for part in _PARTS.findall(host.rpartition(".")[0]) for w in self.split(part)]
+    def judge(self, host: str) -> dict:
+        """The ``words`` of a host without its last part, and whether it is an example of an ``unwanted`` one."""
+        parts = [self.split(part) for part in _PARTS.findall(host.rpartition(".")[0])]
+        meant = [not UNWANTED.isdisjoint(part) and all(len(w) >= LEAST_LETTERS and w in self.counts for w in part) for part in parts]
+        return {"words": [w for part in parts for w in part], "unwanted": any(meant)}
 
 
 def title_words(pages: DataFrame) -> DataFrame:
-    """``word`` and its count ``n`` in the titles of all ``pages`` (column ``html``)."""
+    """``word`` and its count ``n`` in the titles of all ``pages`` (column ``html``).
+
+    Each unwanted word counts once more, so that it is known.
+    """
     title = F.lower(F.regexp_extract(F.col("html").cast("string"), r"(?is)<title[^>]*>([^<]*)", 1))
     words = pages.select(F.explode(F.regexp_extract_all(title, F.lit("[a-z]{2,}"), F.lit(0))).alias("word"))
-    counts = words.where(~F.col("word").isin(*UNWANTED)).groupBy("word").agg(F.count("*").alias("n"))
-    unwanted = F.explode(F.array(*map(F.lit, sorted(UNWANTED)))).alias("word")
-    return counts.union(pages.sparkSession.range(1).select(unwanted, F.lit(UNWANTED_COUNT).cast("long")))
+    listed = pages.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, sorted(UNWANTED)))).alias("word"))
+    return words.union(listed).groupBy("word").agg(F.count("*").alias("n"))
 
 
 def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
-    """``host`` and its ``words`` for each row of ``hosts``, by the word ``counts``.
+    """``host``, its ``words`` and whether it is ``unwanted`` for each row of ``hosts``, by the word ``counts``.
 
     Each host gets the counts of all words that can be cut from it.
     """
@@ -122,13 +134,14 @@ def split_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     cuts = sizes.select("host", F.substr("part", "start", "size").alias("word")).distinct()
     known = cuts.join(counts, "word").groupBy("host").agg(F.collect_list(F.struct("word", "n")).alias("known"))
 
-    @F.arrow_udf("array<string>")
-    def split(names: pa.Array, known: pa.Array) -> pa.Array:
+    kind = pa.struct({"words": pa.list_(pa.string()), "unwanted": pa.bool_()})
+
+    @F.arrow_udf("words array<string>, unwanted boolean")
+    def judge(names: pa.Array, known: pa.Array) -> pa.Array:
         rows = zip(names.to_pylist(), known.to_pylist())
-        words = [Splitter({k["word"]: k["n"] for k in own or ()}, total).host_words(host) for host, own in rows]
-        return pa.array(words, pa.list_(pa.string()))
+        return pa.array([Splitter({k["word"]: k["n"] for k in own or ()}, total).judge(host) for host, own in rows], kind)
 
-    return hosts.join(known, "host", "left").select("host", split("host", "known").alias("words"))
+    return hosts.join(known, "host", "left").select("host", judge("host", "known").alias("found")).select("host", "found.*")
 
 
 def unwanted_odds(urls: DataFrame, counts: DataFrame) -> DataFrame:
@@ -137,17 +150,15 @@ def unwanted_odds(urls: DataFrame, counts: DataFrame) -> DataFrame:
     ``urls`` has columns ``host`` and ``path``, ``counts`` the words for splitting hosts.
     """
     hosts = saved(split_hosts(urls.select("host").distinct(), counts))
-    hosts = hosts.withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, sorted(UNWANTED)))))
     own = hosts.select("host", F.explode("words").alias("word"))
     path_words = F.explode(F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))).alias("word")
 
     once = own.union(urls.select("host", path_words)).distinct().join(hosts.select("host", "unwanted"), "host")
     seen = saved(once.groupBy("word").agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good")))
-    all_bad, all_good = seen.agg(F.sum(F.col("bad") + 1), F.sum(F.col("good") + 1)).first()
+    all_bad, all_good = seen.agg(F.sum(F.col("bad") + PRIOR_COUNT), F.sum(F.col("good") + PRIOR_COUNT)).first()
     bad_hosts, good_hosts = hosts.agg(F.count_if("unwanted"), F.count_if(~F.col("unwanted"))).first()
-    odds = F.log((F.col("bad") + 1) / F.lit(all_bad)) - F.log((F.col("good") + 1) / F.lit(all_good))
-    least = F.when(F.col("word").isin(*UNWANTED), F.greatest(odds, F.lit(UNWANTED_ODDS))).otherwise(odds)
-    seen = seen.select("word", least.alias("odds"))
+    odds = F.log((F.col("bad") + PRIOR_COUNT) / F.lit(all_bad)) - F.log((F.col("good") + PRIOR_COUNT) / F.lit(all_good))
+    seen = seen.select("word", odds.alias("odds"))
 
     by_host = own.join(seen, "word").groupBy("host").agg(F.sum("odds").alias("host_odds"))
     paths = urls.select("path").distinct().select("path", path_words)
