@@ -148,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
 
     ``vectors`` has ``vec_id`` and ``embedding``. Columns of the result: ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.
-    A row is never its own neighbour. Vectors that are null, empty, zero, not finite,
+    A row is never its own neighbour, and repeated rows count once. Vectors that are null, empty, zero, not finite,
     or of another size than most take no part, nor do rows without an id.
     """
     schema = "query_id long, rank int, vec_id long, score double"
@@ -156,6 +156,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     clean = vectors.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("x"), is_query.alias("is_query")
     ).where(F.col("vec_id").isNotNull() & usable(F.col("x")))
+    clean = saved(clean.groupBy("vec_id", "x").agg(F.max("is_query").alias("is_query")))
     size = clean.agg(F.mode(F.size("x"))).first()[0]
     if size is None:
         return spark.createDataFrame([], schema)

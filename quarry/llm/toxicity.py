@@ -25,8 +25,8 @@ from quarry.llm.words import mix, text_slices, word_hashes, word_spans
 from quarry.sources.tables import read_table
 
 THRESHOLD = 0.5
-#: The most labelled documents to learn from and the most tokens to keep a score for.
-LABELLED_ROWS, MODEL_TOKENS = 50_000, 100_000
+#: The most labelled documents to learn from, which also bounds the tokens that have a score.
+LABELLED_ROWS = 50_000
 #: Prior count of every token, the further prior weight of all labelled text, and how many standard errors above even odds count.
 PRIOR_COUNT, PRIOR_TOKENS, LEAST_Z = 0.5, 1000.0, 3.0
 #: The least log-odds of a scored token.
@@ -80,7 +80,8 @@ class SegmentModel:
     scores: np.ndarray
     penalty: float
     log_rate: float = 0.0
-    bias: float = 0.0
+    #: Below zero, so that a text without evidence is not toxic.
+    bias: float = -1.0
     slope: float = 1.0
 
     def word_scores(self, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
@@ -149,7 +150,7 @@ def learn_tokens(labelled: DataFrame) -> SegmentModel:
         (toxic / (F.col("all_toxic") + PRIOR_TOKENS)).alias("in_toxic"),
         (clean / (F.col("all_clean") + PRIOR_TOKENS)).alias("in_clean"),
     )
-    kept = scored.where((F.col("z") >= LEAST_Z) & (F.col("score") >= LEAST_SCORE)).orderBy(F.desc("z"), "token").limit(MODEL_TOKENS).toPandas()
+    kept = scored.where((F.col("z") >= LEAST_Z) & (F.col("score") >= LEAST_SCORE)).select("token", "score", "in_toxic", "in_clean").toPandas()
     tokens = kept["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     share = np.minimum([kept["in_toxic"].sum(), kept["in_clean"].sum()], 0.5)
@@ -171,8 +172,8 @@ def _fit_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> SegmentModel:
     """The model of at most ``labelled_rows`` labelled documents that are not held out.
 
-    They are picked by a hash of their id. Without labelled rows every text scores
-    one half at most.
+    They are picked by a hash of their id. Without labelled rows every text has the
+    same score, below one half.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(5, 0)).select("doc_id", F.col("toxic").cast("int").alias("label"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(labelled_rows)
