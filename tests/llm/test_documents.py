@@ -1,12 +1,17 @@
 """Operations on documents over small tables with odd rows. All texts are made up."""
 
 import random
+import re
 import string
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, near_duplicates, quality, secrets, toxicity
 from quarry.llm.components import connected_components
+from quarry.llm.named_rows import named_rows
 
 RNG = random.Random(3)
 WORDS = ["".join(RNG.choice(string.ascii_lowercase) for _ in range(RNG.randrange(2, 9))) for _ in range(3000)]
@@ -78,6 +83,66 @@ def test_benchmark_items_found(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2, 7}
 
 
+def test_benchmark_matches_equal_all_windows(spark):
+    items = [prose(n) for n in (5, 9, 20, 40)] + ["la " * 12 + prose(8)]
+    texts = []
+    for item in items * 6:
+        copy = item.split()
+        for at in RNG.sample(range(len(copy)), RNG.randrange(0, 3)):
+            copy[at] = RNG.choice(WORDS)
+        texts.append(" ".join([prose(RNG.randrange(0, 30)), *copy, prose(RNG.randrange(0, 30))]).strip())
+
+    def weights(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+
+    expected = set()
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            words, b = text.split(), weights(item.split())
+            size = len(item.split())
+            windows = [weights(words[k : k + size]) for k in range(max(1, len(words) - size + 1))]
+            if max((a & b).total() / (a | b).total() for a in windows) >= 0.75:
+                expected.add((i, j))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 10
+
+
+def test_named_rows(spark):
+    rows = spark.range(50_000).select((F.col("id") * 7).alias("k"), F.lit("x").alias("_bitmap_text"))
+    for n in (0, 5, 40_000):
+        assert sorted(r.k for r in named_rows(rows, "k", spark.range(n)).collect()) == list(range(0, n, 7))
+
+
+def test_known_forms_in_long_texts_match_regular_expressions(spark):
+    # Made-up fragments of credentials, so that forms meet the ends of pieces in every way.
+    parts = ["password", "Token", "api_key", "API-key", " ", " ", "  ", ":", "=", '"', "'", "abcdefgh", "é", "\n", ",", "AKIA", "Z9" * 7, "0af3" * 8, ".", "x"]
+    texts = ["".join(RNG.choice(parts) for _ in range(n)) for n in [5] * 50 + [4000] * 12]
+    forms = {
+        "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 2, 8),
+        "access": (r"AKIA[A-Z0-9]+", 0, 0, 16),
+        "hex": (r"[0-9a-f]+", 0, 0, 32),
+    }
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.base] for r in secrets.find_secrets(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        spans = [
+            (m.start(), order, m.end(), kind)
+            for order, (kind, (pattern, flags, group, least)) in enumerate(forms.items())
+            for m in re.finditer(pattern, text, flags)
+            if len(m[group]) >= least
+        ]
+        assert found[i] == [(kind, start, end) for start, _, end, kind in sorted(spans)]
+
+
+def test_many_secrets_in_one_text(spark):
+    # Made-up passwords.
+    text = " ".join(f"password: abcdefgh{i}" for i in range(30_000))
+    docs = documents(spark, [text, "clean, " * 9000])
+    assert len(secrets.find_secrets(docs).where("doc_id = 0").first().base) == 30_000
+    masked = {r.doc_id: r.text for r in secrets.without_secrets(docs).collect()}
+    assert masked == {0: " ".join(["[SECRET]"] * 30_000), 1: "clean, " * 9000}
+
+
 def test_secrets(spark):
     letters = string.ascii_letters + string.digits
     random_strings = ["".join(RNG.choice(letters) for _ in range(40)) for _ in range(40)]
@@ -134,10 +199,29 @@ def test_toxic_segments(spark):
     assert {r.doc_id for r in toxicity.toxic_segments(model, docs).collect()} == toxic
 
 
+def test_nothing_is_toxic_without_labels(spark):
+    docs, labels = labelled(spark)
+    model = toxicity.learn_toxicity(docs, labels.limit(0))
+    assert docs.where(toxicity.toxicity_score(model, docs.text) >= toxicity.THRESHOLD).count() == 0
+
+
+def test_all_maximal_segments():
+    def best_first(scores, offset=0):
+        """The segment with the highest sum, then the same on both sides of it."""
+        sums = [(sum(scores[i:j]), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        total, i, j = max(sums, default=(0, 0, 0))
+        if total <= 0:
+            return []
+        return best_first(scores[:i], offset) + [(i + offset, j - 1 + offset)] + best_first(scores[j:], j + offset)
+
+    for _ in range(200):
+        scores = np.array([RNG.choice([-0.7, RNG.uniform(0.1, 2)]) for _ in range(14)])
+        at = np.flatnonzero(scores > 0)
+        assert [s[:2] for s in toxicity.maximal_segments(at, scores[at], 0.7)] == best_first(scores.tolist())
+
+
 @pytest.mark.parametrize("penalty", [0.0, 0.4, 2.0])
 def test_maximal_segment_is_the_best(penalty):
-    import numpy as np
-
     for _ in range(200):
         scores = [RNG.choice([-penalty, 1.0, 2.5]) for _ in range(12)]
         at = np.flatnonzero(np.array(scores) > 0)

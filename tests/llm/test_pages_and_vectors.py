@@ -35,6 +35,43 @@ def test_text_after_open_head_and_closed_svg():
     assert main_text.main_text("<p>One</p><script src='a>b/'>no</script><p>Two<script>no") == "One Two"
 
 
+def test_frames_titles_and_replies():
+    long = "long body of text " * 50
+    text = long.strip()
+    for page, expected in [
+        (f'<div class="sidebar-right wrapper"><article>{long}</article></div><footer>Foot</footer>', text),
+        (f'<div class="header-fixed"><p>{long}</p></div>', text),
+        (f"<form id=f><h1>Title</h1><p>{long}</p><div class=sidebar>Side</div></form>", f"Title {text}"),
+        (f"<main><h1>Title</h1><article><p>{long}</p></article><article>Card</article></main>", f"Title {text}"),
+        (f"<article>{long}</article><div id=comments><article>{long}</article></div><div class=related><article>{long}</article></div>", text),
+        (
+            f"<div><div><h1>Title</h1></div></div><div><div><p>{long}</p></div></div><div><div><h2>Section</h2><p>short</p></div></div>"
+            "<div><div><h3>Popular</h3><a href=/>many words in links to pages</a></div></div>",
+            f"Title {text} Section short",
+        ),
+        ("<div class=ad>A long advert text</div><article>Hi</article>", "Hi"),
+        ("<div class=ad>A long advert text</div><article></article>", ""),
+        ("<p>x" * 50_000 + "</i>" * 50_000, " ".join("x" * 50_000)),
+    ]:
+        assert main_text.main_text(page) == expected
+
+
+def test_unwanted_hosts(spark):
+    hosts = "essex.ac.uk racetrack.org diabetes.org downloads.org garden.org free-poker.org m.casino-win.org cheappoker.org".split()
+    hosts += [f"site{'abcdefghijklmnopqrst'[i]}.org" for i in range(20)]
+    titles = "<title>es cheap garden dia</title>"
+    pages = spark.createDataFrame([(i, f"http://{host}/en/{i}", titles) for i, host in enumerate(hosts)], "page_id long, url string, html string")
+    blocked = {r.host for r in url_filter.judge_urls(pages).where("verdict = 'block'").collect()}
+    assert blocked == {"free-poker.org", "m.casino-win.org", "cheappoker.org"}
+
+
+def test_most_likely_words():
+    splitter = url_filter.Splitter({"the": 50, "rapist": 1, "therapist": 4, "finder": 5}, 60)
+    assert splitter.split("therapistfinder") == ["therapist", "finder"]
+    assert splitter.split("thefinderqqqq") == ["the", "finder", "qqqq"]
+    assert splitter.split("q" * 5000) == ["q" * 5000] and splitter.split("") == []
+
+
 def test_url_rules(spark):
     urls = [
         (0, None), (1, "no scheme"), (2, "http://A.Example.com/en/x?q"), (3, "https://www.example.com/en/"),
@@ -85,6 +122,22 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(frame.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_neighbours_across_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(40, 8))[rng.integers(40, size=5000)] + 0.3 * rng.normal(size=(5000, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows + rows[:1000], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") % 20 == 0).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = (vectors * vectors[query]).sum(axis=1)
+        scores[query] = -np.inf
+        assert sorted(own["rank"]) == list(range(1, 21)) and own["vec_id"].nunique() == 20
+        hits += len(set(own["vec_id"]) & set(np.argsort(-scores)[:20].tolist()))
+    assert found["query_id"].nunique() == 250 and hits >= 0.9 * 5000
+
+
 def test_cells_come_by_distance():
     a, b = np.random.default_rng(2).random((2, 7))
     sums = [a[i] + b[j] for i, j in neighbours.cells_by_distance(a, b)]
