@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.lineage import saved
+from quarry.llm.lineage import saved, written
 from quarry.llm.named_rows import named_rows
 from quarry.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from quarry.sources.tables import read_table, run_dir
@@ -255,12 +255,12 @@ def _remaining_links(parted: DataFrame, docs: DataFrame) -> DataFrame:
     who = parted.groupBy("id", "component").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
     who = saved(who)
     rows = _texts_of(who.select("id"), docs).mapInArrow(_shingle_rows, "id long, shingle long, n long")
-    rows = saved(rows)
+    rows = written(rows)
     often = rows.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
     order = Window.partitionBy("id").orderBy(F.coalesce("often", F.lit(1)), "shingle")
     ranked = rows.join(often, "shingle", "left").withColumn("place", F.row_number().over(order))
     rarest = ranked.where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100) + 1) & F.col("often").isNotNull())
-    rarest = saved(rarest.select("id", "shingle", "n").join(who, "id"))
+    rarest = written(rarest.select("id", "shingle", "n").join(who, "id"))
     open_shingles = rarest.groupBy("shingle").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
     active = saved(rarest.join(open_shingles.select("shingle"), "shingle", "left_semi").select("id").distinct())
 

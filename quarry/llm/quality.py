@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from quarry.llm.labels import held_out
 from quarry.llm.lineage import saved, written
+from quarry.llm.named_rows import likely_rows
 from quarry.llm.words import text_slices, word_hashes, word_spans
 from quarry.sources.tables import read_table
 
@@ -132,17 +133,16 @@ def quality_score(model: Discriminant | None, stats: Column) -> Column:
     return score(stats)
 
 
-def learn_quality(stats: DataFrame, labels: DataFrame) -> Discriminant | None:
-    """Fit on the labelled documents that are not held out."""
-    known = labels.select(F.col("doc_id"), F.col("quality").alias("label")).where(~held_out(4, 2))
-    return fit(stats.join(known, "doc_id"))
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents that are not held out."""
+    return labels.select("doc_id", F.col("quality").alias("label")).where(~held_out(4, 2))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and decision for every document."""
     docs = read_table(spark, tables_dir, "documents")
     stats = saved(docs.select("doc_id", text_statistics(F.col("text").cast("string")).alias("stats")))
-    model = learn_quality(stats, read_table(spark, tables_dir, "labels"))
+    model = fit(stats.join(known_labels(read_table(spark, tables_dir, "labels")), "doc_id"))
     scored = stats.select("doc_id", held_out(4, 2).alias("held_out"), quality_score(model, F.col("stats")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
@@ -152,7 +152,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts are scored like any other text.
     """
-    name = max(docs.columns, key=len) + "_stats"
-    known = written(docs.withColumn(name, text_statistics(F.col("text").cast("string"))))
-    model = learn_quality(known.select("doc_id", F.col(name).alias("stats")), labels)
-    return known.where(quality_score(model, F.col(name)) >= THRESHOLD).drop(name)
+    known = written(known_labels(labels))
+    texts = likely_rows(docs.select("doc_id", F.col("text").cast("string").alias("text")), "doc_id", known.select("doc_id"))
+    model = fit(texts.select("doc_id", text_statistics("text").alias("stats")).join(known, "doc_id"))
+    return docs.where(quality_score(model, text_statistics(F.col("text").cast("string"))) >= THRESHOLD)
