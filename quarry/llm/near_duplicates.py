@@ -49,6 +49,8 @@ LIKELIHOOD_DROP = 12.0
 LEAST_PERCENT = 75
 #: The most documents of either side that are compared in one group.
 BLOCK_ROWS = 1000
+#: Pairs that are compared at a time, which bounds a Python worker's memory.
+BATCH_PAIRS = 512
 
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _GRID = np.linspace(0.0, 1.0, 101)
@@ -133,7 +135,7 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS) for k in (4, 5))
         size_a, size_b = (batch.column(k).to_numpy().astype(np.float64) for k in (2, 3))
         keep = np.concatenate(
-            [could_be_similar(*(x[at : at + 4096] for x in (a, b, size_a, size_b))) for at in range(0, len(a), 4096)]
+            [could_be_similar(*(x[at : at + BATCH_PAIRS] for x in (a, b, size_a, size_b))) for at in range(0, len(a), BATCH_PAIRS)]
         )
         agree = (a == b).sum(axis=1)
         yield pa.RecordBatch.from_arrays(
@@ -142,7 +144,7 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(at, BATCH_PAIRS) for whole in batches for at in range(0, whole.num_rows, BATCH_PAIRS)):
         sets = []
         for k in (2, 3):
             own = []
