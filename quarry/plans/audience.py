@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions import text as T
 from quarry.operators.postings import best_of_queries, term_statistics_tables
 from quarry.operators.sessions import sessions
+from quarry.operators.spelling import closest_terms
 from quarry.sources.tables import read_table
 
 PAUSE_SECONDS = 1800
@@ -24,20 +25,26 @@ def visitor_sessions(spark: SparkSession, tables_dir: str, pause_seconds: int =
     return sessions(logs, "ip", "logged_at", pause_seconds, requests=F.lit(1), bytes=F.col("bytes"), errors=errors)
 
 
-def search_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every search that visitors made, how often, how many shows it finds, and the best one.
+def _searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``words`` and number of ``searches`` of every search with words.
 
     The text after ``/search?q=`` is decoded and cut into words, so case and punctuation
-    don't matter. A show is found if its description has any of the words. Searches that
-    find nothing show what the catalogue lacks. Text that is no valid URL encoding is
-    taken as it stands.
+    don't matter. Text that is no valid URL encoding is taken as it stands.
     """
     requests = read_table(spark, tables_dir, "access_logs").where(F.col("request").startswith("/search?q=")).select("request")
     raw = F.regexp_extract("request", r"(?s)^/search\?q=([^&]*)", 1)
     asked = requests.groupBy(raw.alias("raw")).agg(F.count("*").alias("n"))
     words = T.words(F.coalesce(F.try_url_decode("raw"), F.translate("raw", "+", " ")))
-    searches = asked.select("n", words.alias("words")).where(F.size("words") > 0)
-    searches = searches.groupBy("words").agg(F.sum("n").alias("searches")).withColumn("query", F.array_join("words", " "))
+    return asked.select("n", words.alias("words")).where(F.size("words") > 0).groupBy("words").agg(F.sum("n").alias("searches"))
+
+
+def search_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search that visitors made, how often, how many shows it finds, and the best one.
+
+    A show is found if its description has any of the words. Searches that find nothing
+    show what the catalogue lacks.
+    """
+    searches = _searches(spark, tables_dir).withColumn("query", F.array_join("words", " "))
     shows = read_table(spark, tables_dir, "show_catalogue").select("show_id", "description")
     found = best_of_queries(searches, "query", "words", term_statistics_tables(shows, "show_id", "description"), "show_id")
     return searches.join(found, "query", "left").select(
@@ -49,6 +56,23 @@ def search_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def search_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every searched word that no show title has, the closest word that titles do have.
+
+    ``searches`` is how often visitors searched for the word, ``shows`` how many titles have
+    the suggestion. Words with no title word within two edits have no suggestion.
+    """
+    asked = _searches(spark, tables_dir).select(F.explode(F.array_distinct("words")).alias("word"), "searches")
+    asked = asked.groupBy("word").agg(F.sum("searches").alias("searches"))
+    titles = read_table(spark, tables_dir, "show_catalogue").select(F.explode(F.array_distinct(T.words("title"))).alias("term"))
+    known = titles.groupBy("term").agg(F.count("*").alias("shows"))
+    unknown = asked.join(known, F.col("word") == F.col("term"), "left_anti")
+    closest = closest_terms(unknown.select("word"), known.withColumnRenamed("shows", "weight"))
+    return unknown.join(closest, "word", "left").select(
+        "word", "searches", F.col("term").alias("suggestion"), "edits", F.col("weight").alias("shows")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, tables registered as views under their names).
 

@@ -7,7 +7,7 @@ columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import facets, filters
@@ -111,6 +111,41 @@ def carrier_metrics(spark: SparkSession, tables_dir: str, candidates: int = 10)
     ).select("carrier", "legs", "avg_delay_min", "max_delay_min", "sum_distance_km", "cancelled_legs")
 
 
+def carrier_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's cancellations and mean delay beside what the weather it met leads one to expect.
+
+    What to expect of a leg is the share of cancelled legs, and the mean delay of the others,
+    among all carriers' legs with the same weather at both ends. Legs whose cancelled flag is
+    unknown are left out; unknown weather is a weather of its own.
+
+    Legs are summed up per carrier and weather first, so only these few sums are shuffled.
+    """
+    legs = _legs(spark, tables_dir).where("cancelled is not null")
+    delay = F.when(~F.col("cancelled"), F.col("flight_delay_min"))
+    sums = legs.groupBy("carrier", "origin_weather", "dest_weather").agg(
+        F.count("*").alias("legs"),
+        F.count_if("cancelled").alias("cancelled"),
+        F.sum(delay).alias("delay"),
+        F.count(delay).alias("timed"),
+    )
+    met = Window.partitionBy("origin_weather", "dest_weather")
+    usual_delay = F.try_divide(F.sum("delay").over(met), F.sum("timed").over(met))
+    usual = sums.select(
+        "*",
+        (F.sum("cancelled").over(met) / F.sum("legs").over(met)).alias("usual_share"),
+        usual_delay.alias("usual_delay"),
+        (F.col("legs") - F.col("cancelled")).alias("flown"),
+    )
+    expected = F.sum(F.col("flown") * F.col("usual_delay"))
+    return usual.groupBy("carrier").agg(
+        F.sum("legs").alias("legs"),
+        F.sum("cancelled").alias("cancelled"),
+        F.sum(F.col("legs") * F.col("usual_share")).alias("expected_cancelled"),
+        F.try_divide(F.sum("delay"), F.sum("timed")).alias("mean_delay_min"),
+        F.try_divide(expected, F.sum(F.when(F.col("usual_delay").isNotNull(), F.col("flown")))).alias("expected_delay_min"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, tables registered as views under their names) for the
 # jobs above with their default parameters; the tests compare the two.
@@ -144,3 +179,13 @@ SELECT carrier, count(*) AS legs, avg(flight_delay_min) AS avg_delay_min, max(fl
        sum(distance_km) AS sum_distance_km, count(*) FILTER (WHERE cancelled) AS cancelled_legs
 FROM flight_legs WHERE carrier IS NOT NULL GROUP BY carrier ORDER BY legs DESC, carrier LIMIT 10
 """
+
+CARRIER_RELIABILITY_SQL = """
+WITH legs AS (
+  SELECT *, avg(cancelled::INT) OVER met AS share, avg(flight_delay_min) FILTER (WHERE NOT cancelled) OVER met AS delay
+  FROM flight_legs WHERE cancelled IS NOT NULL WINDOW met AS (PARTITION BY origin_weather, dest_weather)
+)
+SELECT carrier, count(*) AS legs, count(*) FILTER (WHERE cancelled) AS cancelled, sum(share) AS expected_cancelled,
+       avg(flight_delay_min) FILTER (WHERE NOT cancelled) AS mean_delay_min, avg(delay) FILTER (WHERE NOT cancelled) AS expected_delay_min
+FROM legs GROUP BY 1
+"""

@@ -9,7 +9,7 @@ exploded unless a job counts lines themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
@@ -129,6 +129,55 @@ def orders_with_category_and_maker_on_one_line(
     )
 
 
+def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per customer: orders, spending, first and last order, and the manufacturers they buy from.
+
+    ``top_manufacturer`` made most of the lines the customer ordered, the first in code-point
+    order at a tie. Lines without a manufacturer are skipped.
+
+    An order counts once for itself (a null maker) and once per line, so one pass gives both
+    and a customer with very many orders is summed up before any shuffle.
+    """
+    df = _orders(spark, tables_dir, "customer_id", "order_date", "total_price", "products")
+    makers = F.filter(F.coalesce("products.manufacturer", F.array().cast("array<string>")), lambda m: m.isNotNull())
+    itself = F.array(F.lit(None).cast("string"))
+    counted = df.withColumn("maker", F.explode(F.concat(itself, makers))).groupBy("customer_id", "maker")
+    parts = counted.agg(
+        F.count("*").alias("n"),
+        F.sum(F.when(F.col("maker").isNull(), F.col("total_price"))).alias("spent"),
+        F.min("order_date").alias("first"),
+        F.max("order_date").alias("last"),
+    )
+    commonest = F.min(F.when(F.col("maker").isNotNull(), F.struct(-F.col("n"), "maker")))
+    return parts.groupBy("customer_id").agg(
+        F.sum(F.when(F.col("maker").isNull(), F.col("n"))).alias("orders"),
+        F.sum("spent").alias("total_spent"),
+        F.min("first").alias("first_order_at"),
+        F.max("last").alias("last_order_at"),
+        F.count("maker").alias("manufacturers"),
+        commonest.getField("maker").alias("top_manufacturer"),
+    )
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the customers won in a month order again in later months, and what they spend.
+
+    ``cohort`` is the UTC month of a customer's first order, ``months_after`` counts calendar
+    months from it. Months without an order of the cohort have no row. Orders without a date
+    are left out.
+    """
+    df = _orders(spark, tables_dir, "customer_id", "order_date", "total_price").where("order_date is not null")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("order_date") / 86400).cast("int"))
+    months = df.groupBy("customer_id", F.trunc(day, "month").alias("month")).agg(F.sum("total_price").alias("spent"))
+    dated = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    after = F.months_between("month", "cohort").cast("int").alias("months_after")
+    active = dated.groupBy("cohort", after).agg(F.count("*").alias("active"), F.sum("spent").alias("spent"))
+    won = F.max(F.when(F.col("months_after") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("customers", won).select(
+        "cohort", "months_after", "customers", "active", (F.col("active") / F.col("customers")).alias("retention"), "spent"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, tables registered as views under their names) for the
 # jobs above with their default parameters; the tests compare the two.
@@ -182,3 +231,25 @@ SELECT order_id, customer_id,
 FROM shop_orders
 WHERE len(list_filter(products, lambda p: p.category = 'Women''s Shoes' AND p.manufacturer = 'Okra Labs')) > 0
 """
+
+CUSTOMER_PROFILES_SQL = """
+WITH lines AS (SELECT customer_id, unnest(products).manufacturer AS maker FROM shop_orders
+), makers AS (SELECT customer_id, maker, count(*) AS n FROM lines WHERE maker IS NOT NULL GROUP BY ALL
+), bought AS (SELECT customer_id, count(*) AS makers, min((-n, maker)) AS top FROM makers GROUP BY 1
+), spent AS (
+  SELECT customer_id, count(*) AS orders, sum(total_price) AS total_spent, min(order_date) AS first_order_at, max(order_date) AS last_order_at
+  FROM shop_orders GROUP BY 1
+)
+SELECT s.*, coalesce(makers, 0) AS manufacturers, top[2] AS top_manufacturer
+FROM spent s LEFT JOIN bought b ON s.customer_id IS NOT DISTINCT FROM b.customer_id
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH orders AS (
+  SELECT customer_id, total_price, date_trunc('month', order_date AT TIME ZONE 'UTC')::DATE AS month FROM shop_orders WHERE order_date IS NOT NULL
+), cohorts AS (SELECT customer_id, min(month) AS cohort FROM orders GROUP BY 1
+), sizes AS (SELECT cohort, count(*) AS customers FROM cohorts GROUP BY 1)
+SELECT cohort, date_diff('month', cohort, month)::INT AS months_after, any_value(customers) AS customers,
+       count(DISTINCT o.customer_id) AS active, count(DISTINCT o.customer_id) / any_value(customers) AS retention, sum(total_price) AS spent
+FROM orders o JOIN cohorts USING (customer_id) JOIN sizes USING (cohort) GROUP BY 1, 2
+"""
