@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from quarry.plans import catalogue, flights, movies, shop, weblogs
+from quarry.plans import audience, catalogue, flights, movies, shop, weblogs
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -44,6 +44,10 @@ BATCH_JOBS = [
     shop.top_line_categories,
     shop.orders_with_category_and_maker_on_one_line,
     flights.carrier_metrics,
+    flights.carrier_reliability,
+    shop.customer_profiles,
+    shop.customer_retention,
+    audience.search_spelling,
     weblogs.windows_tagged,
     weblogs.ip_range_and_size,
 ]
