@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from exchanged import exchanged_mb
+from pyspark.sql import functions as F
 
 from quarry.operators.offsets import PENALTY, item_offsets
 
@@ -32,3 +34,9 @@ def test_equal_ratings_and_no_ratings(spark):
     same = spark.createDataFrame([(1, 1, 3.0), (2, 1, 3.0), (1, 2, 3.0)], "u long, i long, stars double")
     assert {(r.i, r.fair) for r in item_offsets(same, "u", "i", "stars").collect()} == {(1, 3.0), (2, 3.0)}
     assert item_offsets(same.limit(0), "u", "i", "stars").collect() == []
+
+
+def test_steps_do_not_exchange_the_ratings_again(spark):
+    """Some 190,000 ratings by 500 users; exchanging them row by row in every step takes many times as much."""
+    pairs = spark.range(200_000).select((F.rand(1) * 500).cast("long").alias("u"), (F.rand(2) * 4_000).cast("long").alias("i"), (F.rand(3) * 5).alias("stars"))
+    assert exchanged_mb(spark, lambda: item_offsets(pairs, "u", "i", "stars").collect()) < 20
