@@ -5,9 +5,9 @@ Every user and every item has an offset. Together they minimise the squared erro
 offsets, which draws users and items with few ratings to the average. Items' offsets
 follow from those of the users, so only the latter are solved for, by conjugate gradients.
 
-The ratings are packed once into blocks of whole items, a few bytes per rating. A step sends
-each block one number per user in it and gets one back, so the rows that are exchanged
-grow with the users, not with the ratings. Only a few totals reach the Spark driver.
+The ratings are packed once into blocks of whole items, a few bytes per rating. A step
+exchanges these blocks, sends each one number per user in it and gets one back, instead of
+exchanging a row per rating. Only a few totals reach the Spark driver.
 """
 
 from __future__ import annotations
